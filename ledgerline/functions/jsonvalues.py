@@ -87,9 +87,20 @@ def _low_32_bits_decimal(d: Column) -> Column:
     return F.when(m >= 2147483648, m - 4294967296).otherwise(m).cast("int")
 
 
-def _text_as_int(s: Column) -> Column:
-    trimmed = F.regexp_replace(s, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
-    unsigned = F.when(trimmed.startswith("+"), F.substring(trimmed, 2, 1 << 30)).otherwise(trimmed)
+def java_trim(s: Column) -> Column:
+    """Drop leading and trailing characters up to U+0020, as Java's trim does."""
+    return F.regexp_replace(s, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+
+
+def drop_plus(s: Column) -> Column:
+    """Drop one leading ``+``."""
+    return F.when(s.startswith("+"), F.substring(s, 2, 1 << 30)).otherwise(s)
+
+
+def number_text_to_int(unsigned: Column) -> Column:
+    """A trimmed, plus-stripped string to INT: all digits read exactly (0 when
+    beyond 32 bits), anything else read as a double, truncated and clamped
+    (0 when it is no number)."""
     all_digits = unsigned.rlike(r"^-?[0-9]+$")
     # Spark also reads inf/infinity/nan in any case; Java reads only these spellings.
     odd_special = (unsigned.rlike(r"(?i)^[+-]?(inf|infinity|nan)$")
@@ -100,23 +111,46 @@ def _text_as_int(s: Column) -> Column:
             .otherwise(F.coalesce(_truncate_clamp(as_double), F.lit(0))))
 
 
+def int_from_parts(kind: Column, as_bigint: Column, as_decimal: Column, as_double: Column,
+                   as_boolean: Column, unsigned_text: Column) -> Column:
+    """Combine the pieces of a variant member into its INT coercion.
+
+    The pieces are the member read as BIGINT, DECIMAL(38,0), DOUBLE and
+    BOOLEAN, and its string value trimmed and stripped of a leading ``+``.
+    Computing them in an earlier projection keeps each generated method small.
+    """
+    integer = F.coalesce(_low_32_bits(as_bigint), _low_32_bits_decimal(as_decimal), F.lit(0))
+    return (F.when(kind.isNull(), F.lit(None).cast("int"))
+            .when(kind == "integer", integer)
+            .when(kind == "number", _truncate_clamp(as_double))
+            .when(kind == "boolean", F.when(as_boolean, F.lit(1)).otherwise(F.lit(0)))
+            .when(kind == "string", number_text_to_int(unsigned_text))
+            .otherwise(F.lit(0)))
+
+
+def int_parts(v: Column, kind: Column) -> dict[str, Column]:
+    """The pieces :func:`int_from_parts` needs, each read only for the kinds
+    that use it."""
+    return {
+        "as_bigint": F.when(kind == "integer", F.try_variant_get(v, "$", "bigint")),
+        "as_decimal": F.when((kind == "integer") & F.try_variant_get(v, "$", "bigint").isNull(),
+                             F.try_variant_get(v, "$", "decimal(38,0)")),
+        "as_double": F.when(kind == "number", F.try_variant_get(v, "$", "double")),
+        "as_boolean": F.when(kind == "boolean", F.try_variant_get(v, "$", "boolean")),
+        "trimmed_text": F.when(kind == "string", java_trim(F.try_variant_get(v, "$", "string"))),
+    }
+
+
 def json_as_int(v: Column, kind: Column | None = None) -> Column:
     """Coerce a VARIANT member to INT by the rules in the module docstring.
 
     Returns SQL NULL only when the member is absent. ``kind`` may pass a
-    precomputed :func:`json_kind`."""
+    precomputed :func:`json_kind`. For many fields in one projection, compute
+    :func:`int_parts` first and combine them with :func:`int_from_parts`."""
     kind = json_kind(v) if kind is None else kind
-    integer = F.coalesce(
-        _low_32_bits(F.try_variant_get(v, "$", "bigint")),
-        _low_32_bits_decimal(F.try_variant_get(v, "$", "decimal(38,0)")),
-        F.lit(0))
-    return (F.when(kind.isNull(), F.lit(None).cast("int"))
-            .when(kind == "integer", integer)
-            .when(kind == "number", _truncate_clamp(F.try_variant_get(v, "$", "double")))
-            .when(kind == "boolean",
-                  F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)))
-            .when(kind == "string", _text_as_int(F.try_variant_get(v, "$", "string")))
-            .otherwise(F.lit(0)))
+    p = int_parts(v, kind)
+    return int_from_parts(kind, p["as_bigint"], p["as_decimal"], p["as_double"],
+                          p["as_boolean"], drop_plus(p["trimmed_text"]))
 
 
 def json_as_text(v: Column, kind: Column | None = None) -> Column:

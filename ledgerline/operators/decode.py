@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.jsonvalues import (
-    STRICT_JSON_OPTIONS, json_as_int, json_as_text, json_kind, payload_text)
+    STRICT_JSON_OPTIONS, drop_plus, int_from_parts, int_parts, json_kind, payload_text)
 from ledgerline.schemas import ENTITIES, Entity
 
 _CORRUPT = "_corrupt_record"
@@ -43,19 +43,20 @@ def _entities(entities) -> list[Entity]:
     return [_entity(e) for e in entities]
 
 
-def classify(records: DataFrame, entities=None) -> DataFrame:
+def classify(records: DataFrame, entities=None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Parse and judge every record of the given entities' topics in one pass.
 
     Keeps the record's position columns and adds ``value_text`` (the payload as
     UTF-8), ``reason`` (NULL when accepted) and ``_json``, the parsed members of
     all requested entities as variants. Records of other topics get the reason
-    ``unknown_topic``. Use :func:`accepted` for typed rows.
+    ``unknown_topic``. ``carry`` names further input columns to keep. Use
+    :func:`accepted` for typed rows.
     """
     ents = _entities(entities)
     names: list[str] = []
     for e in ents:
         names += [n for n in e.names if n not in names]
-    keep = [c for c in _POSITION if c in records.columns]
+    keep = [c for c in _POSITION if c in records.columns] + list(carry)
     schema = ", ".join([f"`{n}` VARIANT" for n in names] + [f"{_CORRUPT} STRING"])
     options = dict(STRICT_JSON_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord=_CORRUPT)
     staged = records.select(*keep, F.explode(F.array(payload_text("value"))).alias("value_text"))
@@ -84,22 +85,55 @@ def classify(records: DataFrame, entities=None) -> DataFrame:
 def with_typed_fields(df: DataFrame, entity: Entity | str, keep: list[str],
                       parsed: str = "_json") -> DataFrame:
     """Project ``keep`` plus the entity's fields coerced from the parsed
-    variants. The variant type and JSON kind of each field are computed once,
-    in their own projections, so the coercion stays small enough for whole-stage
-    code generation."""
+    variants.
+
+    The coercion is built up in small projections (variant type, JSON kind,
+    the member read as each SQL type, then the result), so that every
+    generated method stays well under the JVM's size limit and each piece is
+    computed once."""
     entity = _entity(entity)
     j = F.col(parsed)
-    step = df.select(*keep, *[j[n].alias(f"_v_{n}") for n in entity.names])
-    step = step.select(*keep, *[F.col(f"_v_{n}") for n in entity.names],
-                       *[F.schema_of_variant(F.col(f"_v_{n}")).alias(f"_t_{n}")
-                         for n in entity.names])
-    step = step.select(*keep, *[F.col(f"_v_{n}") for n in entity.names],
-                       *[json_kind(F.col(f"_v_{n}"), F.col(f"_t_{n}")).alias(f"_k_{n}")
-                         for n in entity.names])
+    names = entity.names
+    ints = [n for n, k in entity.fields if k == "int"]
+    texts = [n for n, k in entity.fields if k == "text"]
+
+    def c(prefix, n):
+        return F.col(f"_{prefix}_{n}")
+
+    step = df.select(*keep, *[j[n].alias(f"_v_{n}") for n in names])
+    step = step.select(*keep, *[c("v", n) for n in names],
+                       *[F.schema_of_variant(c("v", n)).alias(f"_t_{n}") for n in names])
+    step = step.select(*keep, *[c("v", n) for n in names],
+                       *[json_kind(c("v", n), c("t", n)).alias(f"_k_{n}") for n in names])
+    pieces = []
+    for n in ints:
+        for key, col in int_parts(c("v", n), c("k", n)).items():
+            pieces.append(col.alias(f"_{key}_{n}"))
+    for n in texts:
+        kind = c("k", n)
+        pieces.append(F.when(kind.isin("string", "integer", "boolean"),
+                             F.try_variant_get(c("v", n), "$", "string")).alias(f"_str_{n}"))
+        pieces.append(F.when(kind == "number", F.try_variant_get(c("v", n), "$", "double")
+                             .cast("string")).alias(f"_num_{n}"))
+    step = step.select(*keep, *[c("k", n) for n in names], *pieces)
+    step = step.select(*keep, *[c("k", n) for n in names],
+                       *[F.col(f"_{k}_{n}") for n in ints
+                         for k in ("as_bigint", "as_decimal", "as_double", "as_boolean")],
+                       *[drop_plus(c("trimmed_text", n)).alias(f"_unsigned_{n}") for n in ints],
+                       *[c("str", n) for n in texts], *[c("num", n) for n in texts])
     out = []
     for name, kind in entity.fields:
-        coerce = json_as_int if kind == "int" else json_as_text
-        out.append(coerce(F.col(f"_v_{name}"), F.col(f"_k_{name}")).alias(name))
+        k = c("k", name)
+        if kind == "int":
+            out.append(int_from_parts(k, c("as_bigint", name), c("as_decimal", name),
+                                      c("as_double", name), c("as_boolean", name),
+                                      c("unsigned", name)).alias(name))
+        else:
+            out.append((F.when(k.isNull(), F.lit(None).cast("string"))
+                        .when(k == "null", F.lit("null"))
+                        .when(k.isin("string", "integer", "boolean"), c("str", name))
+                        .when(k == "number", c("num", name))
+                        .otherwise(F.lit(""))).alias(name))
     return step.select(*keep, *out)
 
 

@@ -35,14 +35,15 @@ def customer_revenue_rows(orders: DataFrame, customers: DataFrame,
 
 
 def revenue_by_customer(orders: DataFrame, customers: DataFrame,
-                        items: DataFrame) -> DataFrame:
+                        items: DataFrame, sort: bool = True) -> DataFrame:
     """Distinct orders and revenue per customer name and city, over orders
-    that have items and a known customer; highest revenue first."""
+    that have items and a known customer; highest revenue first.
+    ``sort=False`` leaves the rows unordered for further processing."""
     rows = customer_revenue_rows(orders, customers, items)
-    return (rows.groupBy("customer_name", "city")
-            .agg(F.count_distinct("order_id").alias("total_orders"),
-                 F.sum("amount").alias("total_revenue"))
-            .orderBy(F.desc_nulls_last("total_revenue"), "customer_name", "city"))
+    out = (rows.groupBy("customer_name", "city")
+           .agg(F.count_distinct("order_id").alias("total_orders"),
+                F.sum("amount").alias("total_revenue")))
+    return out.orderBy(F.desc_nulls_last("total_revenue"), "customer_name", "city") if sort else out
 
 
 def top_products(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -63,13 +64,13 @@ def orders_over_time(orders: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_last("order_minute")))
 
 
-def revenue_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
+def revenue_by_category(items: DataFrame, products: DataFrame, sort: bool = True) -> DataFrame:
     """Revenue and units per category as stored, over sold items of known
-    products; highest revenue first."""
+    products; highest revenue first (unordered with ``sort=False``)."""
     sums = items_with_products(items, products, "category")
-    return (sums.select("category", F.col("amount").alias("revenue"),
-                        F.col("units").alias("units_sold"))
-            .orderBy(F.desc_nulls_last("revenue"), "category"))
+    out = sums.select("category", F.col("amount").alias("revenue"),
+                      F.col("units").alias("units_sold"))
+    return out.orderBy(F.desc_nulls_last("revenue"), "category") if sort else out
 
 
 def customer_order_summary(customers: DataFrame, orders: DataFrame,
