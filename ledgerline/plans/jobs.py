@@ -313,3 +313,8 @@ def category_units_quantile_sketch(spark: SparkSession, folder: str) -> DataFram
 def adhoc_sql(spark: SparkSession, folder: str) -> DataFrame:
     """The example analyst query, with its parameter bound by Spark."""
     return run_sql(spark, read_sales_tables(spark, folder), EXAMPLE_SQL, {"min_quantity": 2})
+
+
+def normalize_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    _utc(spark)
+    return sales.normalize_order_dates(read_sales_tables(spark, folder).orders)

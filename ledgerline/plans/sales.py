@@ -196,3 +196,15 @@ def basket_product_pairs(items: DataFrame) -> DataFrame:
     b = basket.select("order_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def normalize_order_dates(orders: DataFrame) -> DataFrame:
+    """Each order row with its parsed order time, the time rewritten in the
+    producer's ISO form (UTC, six-digit fraction, dropped when zero) and
+    whether it was readable. Needs a UTC session for the formatting."""
+    from ledgerline.functions.times import format_iso_timestamp
+    t = _timed(orders)
+    return t.select("order_id", "customer_id", "order_date", "order_ts",
+                    F.when(F.col("order_ts").isNotNull(), format_iso_timestamp("order_ts"))
+                    .alias("order_date_iso"),
+                    F.col("order_ts").isNotNull().alias("readable"))

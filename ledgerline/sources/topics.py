@@ -72,9 +72,10 @@ def _kafka_columns(df: DataFrame) -> DataFrame:
 
 @dataclass
 class RecordArchive:
-    """Parquet files of retained records under ``path`` (a folder, a file or a
-    glob). ``base_path`` is needed when ``path`` is a single file or a glob.
-    ``max_files_per_trigger`` bounds a micro-batch."""
+    """Parquet files of retained records under ``path``: a folder, or a glob
+    (a stream reads a single file only through a glob) with ``base_path``
+    naming the folder the glob is in. ``max_files_per_trigger`` bounds a
+    micro-batch."""
     path: str
     base_path: str | None = None
     max_files_per_trigger: int | None = None
