@@ -19,19 +19,24 @@ from pyspark.sql import functions as F
 def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int,
                bucket_seconds: int = 86_400) -> DataFrame:
     """Add ``session`` (1, 2, ... per key, in time order) to events with a
-    timestamp ``ts``. Events exactly ``gap_seconds`` apart stay together."""
+    timestamp ``ts``. Events exactly ``gap_seconds`` apart stay together;
+    events at the same time are always in the same session.
+
+    Sessions are found on the distinct (key, time) pairs, which are totally
+    ordered, and joined back to every event."""
     gap_us = gap_seconds * 1_000_000
     step_us = bucket_seconds * 1_000_000
-    us = F.unix_micros(F.col(ts))
-    e = events.withColumn("_us", us).withColumn("_b", F.floor(F.col("_us") / step_us))
+    times = (events.select(key, F.unix_micros(F.col(ts)).alias("_us"))
+             .where(F.col("_us").isNotNull()).distinct()
+             .withColumn("_b", F.floor(F.col("_us") / step_us)))
     in_bucket = Window.partitionBy(key, "_b").orderBy("_us")
-    e = e.withColumn("_prev", F.lag("_us").over(in_bucket))
-    # Bucket summaries: first and last event time and the starts within it
-    # (an event more than gap after its predecessor in the same bucket).
-    summary = (e.groupBy(key, "_b")
+    times = times.withColumn("_prev", F.lag("_us").over(in_bucket))
+    # Bucket summaries: first and last time and the starts within the bucket
+    # (a time more than gap after its predecessor in the same bucket).
+    summary = (times.groupBy(key, "_b")
                .agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"),
-                    F.count_if(F.col("_prev").isNotNull() & (F.col("_us") - F.col("_prev") > gap_us))
-                    .alias("_inner_starts")))
+                    F.count_if(F.col("_prev").isNotNull()
+                               & (F.col("_us") - F.col("_prev") > gap_us)).alias("_inner_starts")))
     across = Window.partitionBy(key).orderBy("_b")
     summary = summary.withColumn("_prev_last", F.lag("_last").over(across))
     summary = summary.withColumn(
@@ -41,10 +46,10 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int,
         "_before",
         F.coalesce(F.sum(F.col("_first_starts") + F.col("_inner_starts")).over(
             across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    e = e.join(summary.select(key, "_b", "_before", "_first_starts"), [key, "_b"], "inner")
+    times = times.join(summary.select(key, "_b", "_before", "_first_starts"), [key, "_b"], "inner")
     starts = (F.when(F.col("_prev").isNull(), F.col("_first_starts"))
               .when(F.col("_us") - F.col("_prev") > gap_us, F.lit(1)).otherwise(F.lit(0)))
-    e = e.withColumn("_start", starts)
-    running = F.sum("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    e = e.withColumn("session", F.col("_before") + running)
-    return e.drop("_us", "_b", "_prev", "_before", "_first_starts", "_start")
+    running = F.sum(starts).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = times.select(key, "_us", (F.col("_before") + running).alias("session"))
+    return (events.withColumn("_us", F.unix_micros(F.col(ts)))
+            .join(numbered, [key, "_us"], "inner").drop("_us"))
