@@ -128,12 +128,14 @@ def int_from_parts(kind: Column, as_bigint: Column, as_decimal: Column, as_doubl
             .otherwise(F.lit(0)))
 
 
-def int_parts(v: Column, kind: Column) -> dict[str, Column]:
+def int_parts(v: Column, kind: Column, type_name: Column | None = None) -> dict[str, Column]:
     """The pieces :func:`int_from_parts` needs, each read only for the kinds
-    that use it."""
+    that use it. ``type_name`` may pass a precomputed ``schema_of_variant(v)``."""
+    t = F.schema_of_variant(v) if type_name is None else type_name
     return {
-        "as_bigint": F.when(kind == "integer", F.try_variant_get(v, "$", "bigint")),
-        "as_decimal": F.when((kind == "integer") & F.try_variant_get(v, "$", "bigint").isNull(),
+        "as_bigint": F.when((kind == "integer") & (t == "BIGINT"),
+                            F.try_variant_get(v, "$", "bigint")),
+        "as_decimal": F.when((kind == "integer") & (t != "BIGINT"),
                              F.try_variant_get(v, "$", "decimal(38,0)")),
         "as_double": F.when(kind == "number", F.try_variant_get(v, "$", "double")),
         "as_boolean": F.when(kind == "boolean", F.try_variant_get(v, "$", "boolean")),
@@ -147,8 +149,9 @@ def json_as_int(v: Column, kind: Column | None = None) -> Column:
     Returns SQL NULL only when the member is absent. ``kind`` may pass a
     precomputed :func:`json_kind`. For many fields in one projection, compute
     :func:`int_parts` first and combine them with :func:`int_from_parts`."""
-    kind = json_kind(v) if kind is None else kind
-    p = int_parts(v, kind)
+    t = F.schema_of_variant(v)
+    kind = json_kind(v, t) if kind is None else kind
+    p = int_parts(v, kind, t)
     return int_from_parts(kind, p["as_bigint"], p["as_decimal"], p["as_double"],
                           p["as_boolean"], drop_plus(p["trimmed_text"]))
 

@@ -103,11 +103,11 @@ def with_typed_fields(df: DataFrame, entity: Entity | str, keep: list[str],
     step = df.select(*keep, *[j[n].alias(f"_v_{n}") for n in names])
     step = step.select(*keep, *[c("v", n) for n in names],
                        *[F.schema_of_variant(c("v", n)).alias(f"_t_{n}") for n in names])
-    step = step.select(*keep, *[c("v", n) for n in names],
+    step = step.select(*keep, *[c("v", n) for n in names], *[c("t", n) for n in names],
                        *[json_kind(c("v", n), c("t", n)).alias(f"_k_{n}") for n in names])
     pieces = []
     for n in ints:
-        for key, col in int_parts(c("v", n), c("k", n)).items():
+        for key, col in int_parts(c("v", n), c("k", n), c("t", n)).items():
             pieces.append(col.alias(f"_{key}_{n}"))
     for n in texts:
         kind = c("k", n)

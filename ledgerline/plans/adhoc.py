@@ -2,8 +2,9 @@
 
 The user's SQL text runs in Spark's dialect with named parameters
 (``:name``), bound by Spark rather than pasted into the text, so a parameter
-can never change the statement. The tables are visible as ``orders``,
-``order_items``, ``customers`` and ``products``.
+can never change the statement. The tables are visible under their landed
+names, ``shop_orders``, ``shop_order_items``, ``shop_customers`` and
+``shop_products``, which leaves any other ``orders`` view of the session alone.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ EXAMPLE_SQL = """
 SELECT c.city,
        COUNT(DISTINCT o.order_id) AS orders,
        SUM(CAST(oi.quantity AS BIGINT) * oi.price) AS revenue
-FROM orders o
-JOIN customers c ON o.customer_id = c.customer_id
-JOIN order_items oi ON o.order_id = oi.order_id
+FROM shop_orders o
+JOIN shop_customers c ON o.customer_id = c.customer_id
+JOIN shop_order_items oi ON o.order_id = oi.order_id
 WHERE oi.quantity >= :min_quantity
 GROUP BY c.city
 ORDER BY revenue DESC NULLS LAST, c.city
@@ -32,5 +33,5 @@ ORDER BY revenue DESC NULLS LAST, c.city
 def run_sql(spark: SparkSession, tables: SalesTables, sql: str,
             params: dict[str, Any] | None = None) -> DataFrame:
     """Run ``sql`` with named ``params`` over ``tables``."""
-    tables.register_views()
+    tables.register_views(prefix="shop_")
     return spark.sql(sql, args=params or {})

@@ -18,8 +18,10 @@ from ledgerline.operators.profile import json_field_profile as profile_fields
 from ledgerline.plans import approximate, customers, feed, forecast, master, quality, reports, sales
 from ledgerline.plans.adhoc import EXAMPLE_SQL, run_sql
 from ledgerline.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from ledgerline.sources.tables import read_sales_tables, read_topic_records
+from ledgerline.sources.tables import read_sales_tables
+from ledgerline.sources.tables import read_topic_records as read_records
 from ledgerline.sources.topics import message_text as payload_texts
+from ledgerline.sources.topics import spread
 
 SQL_DIR = Path(__file__).parent
 
@@ -29,6 +31,11 @@ def reference_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
+def read_topic_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The retained topic records, spread over the cores for decoding."""
+    return spread(read_records(spark, folder))
+
+
 def _utc(spark: SparkSession) -> None:
     # Order times without an offset are UTC and minutes, hours and days are
     # UTC; the session zone only matters for formatting, so pin it.

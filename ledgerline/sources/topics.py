@@ -104,3 +104,15 @@ def message_text(records: DataFrame) -> DataFrame:
     become U+FFFD, nothing is trimmed, a null payload stays null."""
     return records.select("topic", "kafka_partition", "kafka_offset",
                           payload_text("value").alias("value"))
+
+
+def spread(records: DataFrame) -> DataFrame:
+    """Spread records over the cluster's cores before CPU-heavy decoding when
+    the source yields fewer splits than that (a few large, unsplittable files;
+    a Kafka batch from a single partition). Records are hashed by position, so
+    a retried task sees the same rows. Inputs with enough splits are left
+    alone and cost no shuffle."""
+    target = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= target:
+        return records
+    return records.repartition(target, "topic", "kafka_partition", "kafka_offset")

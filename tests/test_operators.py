@@ -122,6 +122,6 @@ def test_latest_and_price_history_agree(spark, small):
 def test_adhoc_sql_binds_parameters(spark, small):
     from ledgerline.plans.adhoc import run_sql
     t = read_sales_tables(spark, small)
-    out = run_sql(spark, t, "SELECT COUNT(*) AS n FROM order_items WHERE quantity >= :q", {"q": 50000})
+    out = run_sql(spark, t, "SELECT COUNT(*) AS n FROM shop_order_items WHERE quantity >= :q", {"q": 50000})
     expected = t.order_items.where("quantity >= 50000").count()
     assert out.collect()[0].n == expected
