@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 
 def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int,
-               bucket_seconds: int = 86_400) -> DataFrame:
+               bucket_seconds: int = 3_600) -> DataFrame:
     """Add ``session`` (1, 2, ... per key, in time order) to events with a
     timestamp ``ts``. Events exactly ``gap_seconds`` apart stay together;
     events at the same time are always in the same session.

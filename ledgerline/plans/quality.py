@@ -77,6 +77,12 @@ def dedup_order_items(items: DataFrame) -> DataFrame:
     return items.select("order_item_id", "order_id", "product_id", "quantity", "price").distinct()
 
 
+def rewrite_without_copies(spark, table) -> int:
+    """Replace the content of a versioned order-items table by its rows
+    without exact copies, as a new version; returns the version written."""
+    return table.replace(spark, dedup_order_items(table.read(spark)))
+
+
 def namesake_customers(customers: DataFrame) -> DataFrame:
     """Customer names (with city) shared by two or more customer ids, with the
     ids in ascending order."""

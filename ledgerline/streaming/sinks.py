@@ -105,6 +105,15 @@ class VersionedTable:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(f"{self.root}/v={vs[-1]:012d}")
 
+    def replace(self, spark: SparkSession, df: DataFrame) -> int:
+        """Write ``df`` as the next version; readers switch to it only once it
+        is complete, so the old content is replaced atomically. ``df`` may read
+        the current version."""
+        vs = self.versions(spark)
+        version = (vs[-1] + 1) if vs else 0
+        self.write(spark, df, version)
+        return version
+
     def write(self, spark: SparkSession, df: DataFrame, version: int, keep: int = 2) -> None:
         """Write ``version``; versions this writer made earlier in the same
         process are removed beyond the newest ``keep``."""

@@ -199,3 +199,29 @@ def test_current_products_keep_the_latest_record(spark, scratch_dir):
     q.awaitTermination()
     got = {r.product_id: r.price for r in live.read_current(spark, res, PRODUCTS).collect()}
     assert got == {1: 12, 2: 20}
+
+
+def test_continuous_trigger_commits_and_stops(spark, scratch_dir):
+    archive = f"{scratch_dir}/topics"
+    write_records(spark, archive, "orders", as_payloads(O_ROWS, ORDERS.names))
+    wh = Warehouse(f"{scratch_dir}/wh")
+    q = start_topic_ingest(spark, RecordArchive(archive), "orders", wh, trigger_seconds=1)
+    try:
+        q.processAllAvailable()
+        write_records(spark, archive, "orders", as_payloads(O_ROWS[:1], ORDERS.names), 5)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert wh.read(spark, "orders").count() == len(O_ROWS) + 1
+
+
+def test_rewrite_without_copies_replaces_a_version(spark, scratch_dir):
+    from ledgerline.plans.quality import rewrite_without_copies
+    from ledgerline.streaming.sinks import VersionedTable
+    table = VersionedTable(f"{scratch_dir}/items", ORDER_ITEMS.schema)
+    items = spark.createDataFrame(I_ROWS + I_ROWS[:2], ORDER_ITEMS.schema)
+    table.replace(spark, items)
+    assert rewrite_without_copies(spark, table) == 1
+    assert sorted(rows(table.read(spark).collect())) == sorted(I_ROWS)
+    rewrite_without_copies(spark, table)
+    assert sorted(rows(table.read(spark).collect())) == sorted(I_ROWS)
