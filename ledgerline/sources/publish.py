@@ -36,3 +36,20 @@ def publish_to_folder(rows: DataFrame, topic: str, folder: str) -> str:
     path = f"{folder.rstrip('/')}/{topic}"
     json_messages(rows, topic).select("value").write.mode("append").text(path)
     return path
+
+
+def publish_to_archive(rows: DataFrame, topic: str, folder: str) -> None:
+    """Append the messages to a record archive (see
+    :class:`ledgerline.sources.topics.RecordArchive`) in the Kafka record
+    layout, the offline stand-in for producing to a topic. The Spark
+    partition that wrote a message is its topic partition; offsets increase
+    within a partition and may have gaps, as Kafka's do; the key is null."""
+    msgs = json_messages(rows, topic)
+    records = msgs.select(
+        F.col("topic"),
+        F.spark_partition_id().alias("kafka_partition"),
+        F.monotonically_increasing_id().alias("kafka_offset"),
+        F.current_timestamp().alias("kafka_ts"),
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"))
+    records.write.mode("append").parquet(folder)

@@ -225,3 +225,26 @@ def test_rewrite_without_copies_replaces_a_version(spark, scratch_dir):
     assert sorted(rows(table.read(spark).collect())) == sorted(I_ROWS)
     rewrite_without_copies(spark, table)
     assert sorted(rows(table.read(spark).collect())) == sorted(I_ROWS)
+
+
+def test_publish_then_ingest_round_trip(spark, scratch_dir):
+    from ledgerline.sources.publish import publish_to_archive
+    archive = f"{scratch_dir}/topics"
+    frames = {
+        "customers": spark.createDataFrame(C_ROWS, "customer_id int, customer_name string, city string"),
+        "products": spark.createDataFrame(P_ROWS, "product_id int, product_name string, category string, price int"),
+        "orders": spark.createDataFrame(O_ROWS, "order_id int, customer_id int, order_date string"),
+        "order_items": spark.createDataFrame(I_ROWS, "order_item_id int, order_id int, product_id int, "
+                                                     "quantity int, price int"),
+    }
+    for topic, df in frames.items():
+        publish_to_archive(df.repartition(2), topic, archive)
+    wh = Warehouse(f"{scratch_dir}/wh")
+    got = counts(ingest_all_topics(spark, RecordArchive(archive), wh))
+    assert got == {"orders": (5, 0), "order_items": (6, 0), "customers": (5, 0), "products": (4, 0)}
+    for topic, df in frames.items():
+        assert wh.read(spark, topic).exceptAll(df).count() == 0
+    t = tables(spark, wh)
+    assert rows(reports.top_products(t.order_items, t.products).collect()) == [
+        ("Keyboard", "Accessories", 4, 8000), ("Laptop", "Electronics", 3, 150000),
+        ("Phone", "Electronics", 3, 57000)]
