@@ -24,13 +24,16 @@ def _timed(orders: DataFrame) -> DataFrame:
 
 def product_daily_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Units, revenue and lines per product id and UTC order day (NULL when
-    the order time is unreadable), over every item-order pair."""
-    per = items_by(items, "order_id", "product_id", lines=True)
+    the order time is unreadable), over every item-order pair.
+
+    Items meet the orders on order id in one shuffle of each side; the sums
+    per (product, day) are then combined map-side, so the hot product is a
+    few rows per task by the time it is shuffled again."""
     days = _timed(orders).select("order_id", utc_day("order_ts").alias("order_day"))
-    joined = per.join(days, "order_id", "inner")
-    return (joined.groupBy("product_id", "order_day")
-            .agg(F.sum("units").alias("units_sold"), F.sum("amount").alias("revenue"),
-                 F.sum("lines").alias("lines")))
+    pairs = items.select("order_id", "product_id", "quantity", "price").join(days, "order_id", "inner")
+    return (pairs.groupBy("product_id", "order_day")
+            .agg(F.sum(F.col("quantity").cast("bigint")).alias("units_sold"),
+                 F.sum(line_amount()).alias("revenue"), F.count(F.lit(1)).alias("lines")))
 
 
 def revenue_by_city(orders: DataFrame, customers: DataFrame, items: DataFrame,
@@ -141,15 +144,21 @@ def category_revenue_share(items: DataFrame, products: DataFrame) -> DataFrame:
 def revenue_rollup_city_category(orders: DataFrame, customers: DataFrame, items: DataFrame,
                                  products: DataFrame) -> DataFrame:
     """Revenue and units by city and category (level 0), per city (level 1)
-    and in total (level 2, always present)."""
-    per = items_by(items, "order_id", "product_id")
+    and in total (level 2, always present).
+
+    Items are joined to their orders first (one shuffle of the items, on
+    order id) and summed per (customer, product) with map-side combining;
+    only those sums meet the catalogue and the customers."""
+    pairs = items.select("order_id", "product_id", "quantity", "price").join(
+        orders.select("order_id", "customer_id"), "order_id", "inner")
+    per = (pairs.groupBy("customer_id", "product_id")
+           .agg(F.sum(F.col("quantity").cast("bigint")).alias("units"),
+                F.sum(line_amount()).alias("amount")))
     with_cat = (per.join(products.select("product_id", "category"), "product_id", "inner")
-                .groupBy("order_id", "category")
+                .groupBy("customer_id", "category")
                 .agg(F.sum("units").alias("units"), F.sum("amount").alias("amount")))
-    with_cust = (orders.select("order_id", "customer_id")
-                 .join(with_cat, "order_id", "inner")
-                 .join(customers.select("customer_id", "city"), "customer_id", "inner"))
-    level0 = (with_cust.groupBy("city", "category")
+    with_city = with_cat.join(customers.select("customer_id", "city"), "customer_id", "inner")
+    level0 = (with_city.groupBy("city", "category")
               .agg(F.sum("amount").alias("revenue"), F.sum("units").alias("units_sold")))
     level1 = level0.groupBy("city").agg(F.sum("revenue").alias("revenue"),
                                         F.sum("units_sold").alias("units_sold"))
@@ -164,13 +173,17 @@ def revenue_rollup_city_category(orders: DataFrame, customers: DataFrame, items:
 
 def hourly_revenue_by_category(items: DataFrame, orders: DataFrame,
                                products: DataFrame) -> DataFrame:
-    """Revenue and units per UTC order hour and category."""
-    per = items_by(items, "order_id", "product_id")
-    with_cat = (per.join(products.select("product_id", "category"), "product_id", "inner")
-                .groupBy("order_id", "category")
-                .agg(F.sum("units").alias("units"), F.sum("amount").alias("amount")))
+    """Revenue and units per UTC order hour and category.
+
+    Items are joined to their orders (one shuffle on order id) and summed per
+    (hour, product) with map-side combining; the hot product is then a few
+    rows when it meets the catalogue."""
     hours = _timed(orders).select("order_id", floor_time("order_ts", "hour").alias("order_hour"))
-    joined = hours.join(with_cat, "order_id", "inner")
+    pairs = items.select("order_id", "product_id", "quantity", "price").join(hours, "order_id", "inner")
+    per = (pairs.groupBy("order_hour", "product_id")
+           .agg(F.sum(F.col("quantity").cast("bigint")).alias("units"),
+                F.sum(line_amount()).alias("amount")))
+    joined = per.join(products.select("product_id", "category"), "product_id", "inner")
     return (joined.groupBy("order_hour", "category")
             .agg(F.sum("amount").alias("revenue"), F.sum("units").alias("units_sold")))
 
