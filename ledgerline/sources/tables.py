@@ -61,3 +61,38 @@ def read_sales_tables(spark: SparkSession, folder: str) -> SalesTables:
 def read_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """The retained topic records (Kafka record layout) stored under ``folder``."""
     return read_landed(spark, folder, "topic_messages")
+
+
+# Join keys the sales tables are bucketed by: items and orders meet on the
+# order id, orders and customers on the customer id, items and products on the
+# product id.
+BUCKET_KEYS = {"orders": "order_id", "order_items": "order_id",
+               "customers": "customer_id", "products": "product_id"}
+
+
+def write_bucketed(spark: SparkSession, tables: SalesTables, namespace: str = "sales",
+                   buckets: int = 64, location: str | None = None) -> list[str]:
+    """Write the sales tables as catalog tables bucketed and sorted by their
+    join keys, so recurring reports join items to orders without shuffling
+    either side.
+
+    Rows are first hash-partitioned by the bucket key into ``buckets``
+    partitions (the same hash the bucketing uses), so every task writes a
+    single file per bucket. Choose ``buckets`` so that one bucket of the item
+    table is a few hundred megabytes."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    names = []
+    for name, df in tables.as_dict().items():
+        key = BUCKET_KEYS[name]
+        writer = (df.repartition(buckets, key).write.mode("overwrite").format("parquet")
+                  .bucketBy(buckets, key).sortBy(key))
+        if location:
+            writer = writer.option("path", f"{location.rstrip('/')}/{name}")
+        writer.saveAsTable(f"{namespace}.{name}")
+        names.append(f"{namespace}.{name}")
+    return names
+
+
+def read_bucketed(spark: SparkSession, namespace: str = "sales") -> SalesTables:
+    """The bucketed sales tables written by :func:`write_bucketed`."""
+    return SalesTables(**{k: spark.table(f"{namespace}.{k}") for k in BUCKET_KEYS})

@@ -109,3 +109,28 @@ def test_report_matches_reference_sql(spark, data_root, name, folder):
         pytest.skip(f"no {folder} tables in the test data")
     got = rows(getattr(jobs, name)(spark, path).collect())
     assert same_rows(got, duckdb_rows(path, jobs.reference_sql(name)), ordered=True)
+
+
+def test_bucketed_tables_give_the_same_reports_with_fewer_shuffles(spark, small, scratch_dir):
+    import contextlib
+    import io
+
+    from ledgerline.sources.tables import read_bucketed, read_sales_tables, write_bucketed
+    plain = read_sales_tables(spark, small)
+    write_bucketed(spark, plain, namespace="bucket_test", buckets=4, location=f"{scratch_dir}/b")
+    bucketed = read_bucketed(spark, "bucket_test")
+
+    def exchanges(df):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain()
+        return sum("Exchange hashpartitioning(order_id" in line for line in buf.getvalue().splitlines())
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        a = reports.revenue_by_customer(plain.orders, plain.customers, plain.order_items)
+        b = reports.revenue_by_customer(bucketed.orders, bucketed.customers, bucketed.order_items)
+        assert rows(a.collect()) == rows(b.collect())
+        assert exchanges(a) >= 2 and exchanges(b) == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
