@@ -26,7 +26,7 @@ from ledgerline.sources.topics import spread
 SQL_DIR = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def statement_sql(name: str) -> str:
     """The portable SQL stating what job ``name`` returns."""
     return (SQL_DIR / f"{name}.sql").read_text()
 

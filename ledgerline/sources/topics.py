@@ -112,7 +112,11 @@ def spread(records: DataFrame) -> DataFrame:
     a Kafka batch from a single partition). Records are hashed by position, so
     a retried task sees the same rows. Inputs with enough splits are left
     alone and cost no shuffle."""
-    target = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= target:
+    try:
+        target = records.sparkSession.sparkContext.defaultParallelism
+        splits = records.rdd.getNumPartitions()
+    except Exception:
+        return records
+    if splits >= target:
         return records
     return records.repartition(target, "topic", "kafka_partition", "kafka_offset")

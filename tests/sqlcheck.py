@@ -1,4 +1,4 @@
-"""Run a job and its reference SQL (in DuckDB, over the same Parquet files)
+"""Run a job and the SQL statement of its result (in DuckDB, over the same Parquet files)
 and compare the rows."""
 
 from __future__ import annotations

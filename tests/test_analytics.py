@@ -15,7 +15,7 @@ WITH_SQL = sorted(os.path.basename(p)[:-4] for p in glob.glob(os.path.join(
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_reference_sql(spark, small, name):
+def test_job_matches_its_sql(spark, small, name):
     got = rows(getattr(jobs, name)(spark, small).collect())
-    expected = duckdb_rows(small, jobs.reference_sql(name))
+    expected = duckdb_rows(small, jobs.statement_sql(name))
     assert same_rows(got, expected, ordered=name in ORDERED)

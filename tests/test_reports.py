@@ -103,12 +103,12 @@ REPORTS = ["total_revenue", "revenue_by_customer", "top_products", "orders_over_
 
 @pytest.mark.parametrize("name", REPORTS)
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_report_matches_reference_sql(spark, data_root, name, folder):
+def test_report_matches_its_sql(spark, data_root, name, folder):
     path = f"{data_root}/{folder}"
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables in the test data")
     got = rows(getattr(jobs, name)(spark, path).collect())
-    assert same_rows(got, duckdb_rows(path, jobs.reference_sql(name)), ordered=True)
+    assert same_rows(got, duckdb_rows(path, jobs.statement_sql(name)), ordered=True)
 
 
 def test_bucketed_tables_give_the_same_reports_with_fewer_shuffles(spark, small, scratch_dir):
