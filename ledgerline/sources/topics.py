@@ -32,10 +32,12 @@ from ledgerline.schemas import TOPIC_RECORD_SCHEMA
 class KafkaTopics:
     """A Kafka cluster. ``options`` are passed to the connector as they are
     (e.g. ``kafka.security.protocol``); ``max_offsets_per_trigger`` bounds a
-    micro-batch."""
+    micro-batch and ``min_partitions`` splits large offset ranges into more
+    tasks without a shuffle."""
     bootstrap_servers: str
     options: dict[str, str] = field(default_factory=dict)
     max_offsets_per_trigger: int | None = None
+    min_partitions: int | None = None
 
     def read_stream(self, spark: SparkSession, topic: str,
                     starting_offsets: str = "earliest") -> DataFrame:
@@ -46,6 +48,8 @@ class KafkaTopics:
                   .option("failOnDataLoss", "true"))
         if self.max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(self.max_offsets_per_trigger))
+        if self.min_partitions:
+            reader = reader.option("minPartitions", str(self.min_partitions))
         for k, v in self.options.items():
             reader = reader.option(k, v)
         return _kafka_columns(reader.load())
@@ -107,13 +111,16 @@ def message_text(records: DataFrame) -> DataFrame:
 
 
 def spread(records: DataFrame) -> DataFrame:
-    """Spread records over the cluster's cores before CPU-heavy decoding when
-    the source yields fewer splits than that (a few large, unsplittable files;
-    a Kafka batch from a single partition). Records are hashed by position, so
-    a retried task sees the same rows. Inputs with enough splits are left
-    alone and cost no shuffle."""
+    """Spread records over more tasks before CPU-heavy decoding when the
+    source yields fewer splits than the session's shuffle parallelism (capped
+    by the cores): a few large unsplittable files, or a micro-batch from a
+    single partition. Records are hashed by position, so a retried task sees
+    the same rows. Inputs with enough splits are left alone and cost no
+    shuffle; for Kafka, ``KafkaTopics.min_partitions`` splits without one."""
     try:
-        target = records.sparkSession.sparkContext.defaultParallelism
+        spark = records.sparkSession
+        target = min(spark.sparkContext.defaultParallelism,
+                     int(spark.conf.get("spark.sql.shuffle.partitions")))
         splits = records.rdd.getNumPartitions()
     except Exception:
         return records
