@@ -90,7 +90,10 @@ def with_typed_fields(df: DataFrame, entity: Entity | str, keep: list[str],
     The coercion is built up in small projections (variant type, JSON kind,
     the member read as each SQL type, then the result), so that every
     generated method stays well under the JVM's size limit and each piece is
-    computed once."""
+    computed once. The typed row leaves through a one-row generator: filters
+    that later joins infer (``product_id IS NOT NULL``) then apply to the
+    result instead of being pushed down and copying the whole coercion into
+    the predicate."""
     entity = _entity(entity)
     j = F.col(parsed)
     names = entity.names
@@ -134,7 +137,8 @@ def with_typed_fields(df: DataFrame, entity: Entity | str, keep: list[str],
                         .when(k.isin("string", "integer", "boolean"), c("str", name))
                         .when(k == "number", c("num", name))
                         .otherwise(F.lit(""))).alias(name))
-    return step.select(*keep, *out)
+    typed = step.select(*keep, F.explode(F.array(F.struct(*out))).alias("_row"))
+    return typed.select(*keep, *[F.col(f"_row.{n}").alias(n) for n in names])
 
 
 def accepted(classified: DataFrame, entity: Entity | str,
