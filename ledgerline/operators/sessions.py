@@ -1,13 +1,15 @@
 """Gap-based sessions per key, spread over time buckets.
 
 A session of a key ends when the next event of that key comes more than
-``gap`` after the previous one. The usual window over the whole key would
-put a very active key (one customer with a large share of all orders) in one
-task. Here events are first sorted within (key, time bucket); only the
-per-bucket summaries (first and last time, number of session starts) are
-ordered per key, which is one row per active bucket rather than one per
-event. Session numbers are then the running count of starts, and sessions
-crossing a bucket boundary come back together in the final grouping.
+``gap`` after the previous one. The usual window over the whole key would put
+a very active key (one customer with a large share of all orders) in one
+task. Here events are ordered only within (key, time bucket); the
+per-bucket summaries (first and last time, last session start), one row per
+active bucket, are ordered per key to carry an open session into the next
+bucket. A session is identified by its start time, so sessions that cross
+a bucket boundary come together again in the final grouping.
+
+Range frames make events at the same instant always share their session.
 """
 
 from __future__ import annotations
@@ -18,38 +20,34 @@ from pyspark.sql import functions as F
 
 def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int,
                bucket_seconds: int = 3_600) -> DataFrame:
-    """Add ``session`` (1, 2, ... per key, in time order) to events with a
-    timestamp ``ts``. Events exactly ``gap_seconds`` apart stay together;
-    events at the same time are always in the same session.
-
-    Sessions are found on the distinct (key, time) pairs, which are totally
-    ordered, and joined back to every event."""
+    """Add ``session_start`` (the timestamp of the session's first event) to
+    events with a timestamp ``ts``; events without one are dropped. Events
+    exactly ``gap_seconds`` apart stay together."""
     gap_us = gap_seconds * 1_000_000
     step_us = bucket_seconds * 1_000_000
-    times = (events.select(key, F.unix_micros(F.col(ts)).alias("_us"))
-             .where(F.col("_us").isNotNull()).distinct()
-             .withColumn("_b", F.floor(F.col("_us") / step_us)))
+    e = (events.withColumn("_us", F.unix_micros(F.col(ts))).where(F.col("_us").isNotNull())
+         .withColumn("_b", F.floor(F.col("_us") / step_us)))
     in_bucket = Window.partitionBy(key, "_b").orderBy("_us")
-    times = times.withColumn("_prev", F.lag("_us").over(in_bucket))
-    # Bucket summaries: first and last time and the starts within the bucket
-    # (a time more than gap after its predecessor in the same bucket).
-    summary = (times.groupBy(key, "_b")
+    # The latest strictly earlier time in the bucket (equal times share it).
+    e = e.withColumn("_prev", F.max("_us").over(in_bucket.rangeBetween(Window.unboundedPreceding, -1)))
+    inner_start = F.col("_prev").isNotNull() & (F.col("_us") - F.col("_prev") > gap_us)
+    summary = (e.groupBy(key, "_b")
                .agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"),
-                    F.count_if(F.col("_prev").isNotNull()
-                               & (F.col("_us") - F.col("_prev") > gap_us)).alias("_inner_starts")))
+                    F.max(F.when(inner_start, F.col("_us"))).alias("_last_inner_start")))
     across = Window.partitionBy(key).orderBy("_b")
-    summary = summary.withColumn("_prev_last", F.lag("_last").over(across))
+    prev_last = F.lag("_last").over(across)
+    summary = summary.withColumn(
+        "_first_starts", prev_last.isNull() | (F.col("_first") - prev_last > gap_us))
     summary = summary.withColumn(
-        "_first_starts",
-        (F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap_us)).cast("int"))
+        "_bucket_last_start",
+        F.coalesce(F.col("_last_inner_start"), F.when(F.col("_first_starts"), F.col("_first"))))
     summary = summary.withColumn(
-        "_before",
-        F.coalesce(F.sum(F.col("_first_starts") + F.col("_inner_starts")).over(
-            across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    times = times.join(summary.select(key, "_b", "_before", "_first_starts"), [key, "_b"], "inner")
-    starts = (F.when(F.col("_prev").isNull(), F.col("_first_starts"))
-              .when(F.col("_us") - F.col("_prev") > gap_us, F.lit(1)).otherwise(F.lit(0)))
-    running = F.sum(starts).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = times.select(key, "_us", (F.col("_before") + running).alias("session"))
-    return (events.withColumn("_us", F.unix_micros(F.col(ts)))
-            .join(numbered, [key, "_us"], "inner").drop("_us"))
+        "_carried", F.last("_bucket_last_start", ignorenulls=True).over(
+            across.rowsBetween(Window.unboundedPreceding, -1)))
+    e = e.join(summary.select(key, "_b", "_first_starts", "_carried"), [key, "_b"], "inner")
+    starts = F.when(F.col("_prev").isNull(), F.col("_first_starts")).otherwise(
+        F.col("_us") - F.col("_prev") > gap_us)
+    latest_start = F.max(F.when(starts, F.col("_us"))).over(
+        in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    e = e.withColumn("session_start", F.timestamp_micros(F.coalesce(latest_start, F.col("_carried"))))
+    return e.drop("_us", "_b", "_prev", "_first_starts", "_carried")

@@ -38,8 +38,7 @@ def test_sessions_cross_bucket_boundaries(spark):
     df = spark.createDataFrame(events, "k int, ts timestamp")
     # One-hour buckets, so many sessions span a bucket boundary.
     s = sessionize(df, "k", "ts", 30 * 60, bucket_seconds=3600)
-    got = sorted(rows(s.groupBy("k", "session").agg(F.min("ts"), F.max("ts"), F.count(F.lit(1)))
-                      .drop("session").collect()))
+    got = sorted(rows(s.groupBy("k", "session_start").agg(F.max("ts"), F.count(F.lit(1))).collect()))
     expected = sorted((k, a, b, n) for k in (1, 2)
                       for a, b, n in brute_sessions([t for kk, t in events if kk == k], 30 * 60))
     assert got == expected
