@@ -125,3 +125,44 @@ class VersionedTable:
             jvm = spark.sparkContext._jvm
             path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={old:012d}")
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+class IcebergTable:
+    """An append-only Iceberg catalog table with the interface of
+    :class:`LandedTable`, for clusters that have the Iceberg runtime and a
+    catalog configured (``spark.sql.catalog.<name>``). Not exercised by the
+    tests here, which have no Iceberg runtime.
+
+    Each micro-batch is appended as one snapshot carrying the property
+    ``ledgerline.batch = <run>/<batch>``; a replayed batch finds its snapshot
+    and is skipped, which makes the append exactly once. Runs that may write
+    are registered as table properties ``ledgerline.run.<id>``.
+    """
+
+    def __init__(self, name: str, schema: T.StructType):
+        self.name = name
+        self.schema = schema
+        self.root = name
+
+    def create(self, spark: SparkSession) -> None:
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}) USING iceberg")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.table(self.name)
+
+    def runs(self, spark: SparkSession) -> list[str]:
+        props = spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
+        return [r.key[len("ledgerline.run."):] for r in props if r.key.startswith("ledgerline.run.")]
+
+    def register_run(self, spark: SparkSession, run_id: str) -> None:
+        self.create(spark)
+        spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('ledgerline.run.{run_id}' = 'true')")
+
+    def write_batch(self, df: DataFrame, run_id: str, batch_id: int) -> None:
+        spark = df.sparkSession
+        tag = f"{run_id}/{batch_id}"
+        done = spark.sql(f"SELECT 1 FROM {self.name}.snapshots "
+                         f"WHERE summary['ledgerline.batch'] = '{tag}' LIMIT 1").count()
+        if not done:
+            df.writeTo(self.name).option("snapshot-property.ledgerline.batch", tag).append()
