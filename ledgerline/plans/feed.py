@@ -98,3 +98,14 @@ def late_order_corrections(records: DataFrame) -> DataFrame:
 __all__ = ["message_acceptance_counts", "quarantine_rejects", "reject_reasons_summary",
            "topic_throughput_per_minute", "order_arrival_lag", "late_order_corrections",
            "rejected"]
+
+
+def reject_rate_alerts(records: DataFrame, max_share: float = 0.05,
+                       min_records: int = 20) -> DataFrame:
+    """Topic minutes (broker time) whose share of rejected records exceeds
+    ``max_share``, among minutes with at least ``min_records`` records, for
+    feed monitoring: topic, minute, records, rejected, reject_share."""
+    per_minute = topic_throughput_per_minute(records)
+    share = F.col("rejected") / F.col("records")
+    return (per_minute.where((F.col("records") >= min_records) & (share > max_share))
+            .select("topic", "minute", "records", "rejected", share.alias("reject_share")))

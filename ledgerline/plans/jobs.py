@@ -325,3 +325,14 @@ def adhoc_sql(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_order_dates(spark: SparkSession, folder: str) -> DataFrame:
     _utc(spark)
     return sales.normalize_order_dates(read_sales_tables(spark, folder).orders)
+
+
+def reject_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    _utc(spark)
+    return feed.reject_rate_alerts(read_topic_records(spark, folder))
+
+
+def category_revenue_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    _utc(spark)
+    t = read_sales_tables(spark, folder)
+    return sales.category_revenue_share_by_day(t.order_items, t.orders, t.products)

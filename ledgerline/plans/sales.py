@@ -221,3 +221,25 @@ def normalize_order_dates(orders: DataFrame) -> DataFrame:
                     F.when(F.col("order_ts").isNotNull(), format_iso_timestamp("order_ts"))
                     .alias("order_date_iso"),
                     F.col("order_ts").isNotNull().alias("readable"))
+
+
+def category_revenue_share_by_day(items: DataFrame, orders: DataFrame,
+                                  products: DataFrame) -> DataFrame:
+    """Each category's share of the day's categorised revenue, per readable
+    UTC order day, for trend charts: order_day, category, revenue, share
+    (NULL when the day's revenue is 0).
+
+    Items meet their orders on order id and are summed per (day, product)
+    map-side before the catalogue join; the day totals come from the same
+    per-category sums."""
+    days = _timed(orders).select("order_id", utc_day("order_ts").alias("order_day"))
+    pairs = items.select("order_id", "product_id", "quantity", "price").join(days, "order_id", "inner")
+    per = (pairs.where(F.col("order_day").isNotNull()).groupBy("order_day", "product_id")
+           .agg(F.sum(line_amount()).alias("amount")))
+    by_cat = (per.join(products.select("product_id", "category"), "product_id", "inner")
+              .groupBy("order_day", "category").agg(F.sum("amount").alias("revenue")))
+    totals = by_cat.groupBy("order_day").agg(F.sum("revenue").alias("_total"))
+    share = F.when(F.col("_total") == 0, F.lit(None).cast("double")).otherwise(
+        F.col("revenue").cast("double") / F.col("_total"))
+    return by_cat.join(totals, "order_day").select("order_day", "category", "revenue",
+                                                   share.alias("share"))

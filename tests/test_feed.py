@@ -138,3 +138,12 @@ def test_price_history_matches_python(spark, small):
             expected.add((pid, price, start, end, n, end is None))
     got = {tuple(r) for r in master.product_price_history(records).collect()}
     assert got == expected
+
+
+def test_reject_rate_alerts_are_the_noisy_minutes(spark, small):
+    records = read_topic_records(spark, small)
+    minutes = feed.topic_throughput_per_minute(records).collect()
+    expected = {(r.topic, r.minute) for r in minutes
+                if r.records >= 2 and r.rejected / r.records > 0.2}
+    got = {(r.topic, r.minute) for r in feed.reject_rate_alerts(records, 0.2, 2).collect()}
+    assert got == expected
