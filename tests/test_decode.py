@@ -7,7 +7,7 @@ from ledgerline.sources.tables import read_topic_records
 from ledgerline.sources.topics import message_text
 from tests.brute_decoder import decode, java_double_text
 
-# Orders-topic payloads, some deliberately damaged, with the row or reject
+# Orders-topic payloads made up for the test, many deliberately damaged, with the row or reject
 # reason each must give.
 CASES = [
     ('{"order_id":1,"customer_id":2,"order_date":"d"}', (1, 2, "d")),
