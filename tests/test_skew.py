@@ -85,3 +85,34 @@ def test_hot_keys_give_exact_results(spark, skewed, name):
     got = rows(CASES[name](dfs).collect())
     expected = rows(con.execute(jobs.statement_sql(name)).fetchall())
     assert same_rows(got, expected, ordered=name in ORDERED)
+
+
+def test_hot_customer_join_is_split_by_adaptive_execution(spark, skewed):
+    import contextlib
+    import io
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        dfs, _ = skewed
+        df = reports.customer_order_summary(dfs["shop_customers"], dfs["shop_orders"],
+                                            dfs["shop_order_items"])
+        df.collect()
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain()
+        assert "SortMergeJoin(skew=true)" in buf.getvalue()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
