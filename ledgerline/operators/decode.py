@@ -72,7 +72,11 @@ def classify(records: DataFrame, entities=None, carry: tuple[str, ...] = ()) ->
         missing = (F.when(topic == e.topic, lacks) if missing is None
                    else missing.when(topic == e.topic, lacks))
     first_char = F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1)
-    parses_as_any = F.from_json(text, "variant", STRICT_JSON_OPTIONS).isNotNull()
+    # A top-level array is read with string elements, which keeps objects with
+    # repeated member names inside it valid; other values as a variant.
+    parses_as_any = F.when(first_char == "[",
+                           F.from_json(text, "array<string>", STRICT_JSON_OPTIONS).isNotNull()
+                           ).otherwise(F.from_json(text, "variant", STRICT_JSON_OPTIONS).isNotNull())
     reason = (F.when(~topic.isin(*[e.topic for e in ents]) | topic.isNull(), F.lit("unknown_topic"))
               .when(text.isNull() | text.rlike(r"^[ \t\n\r]*$"), F.lit("empty"))
               .when(j[_CORRUPT].isNotNull(),

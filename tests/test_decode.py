@@ -30,6 +30,8 @@ CASES = [
     ('{"order_id":1,"customer_id":2,"order_date":"d"', "invalid_json"),
     ('{"order_id":1,"customer_id":2,"order_date":"d","z":}', "invalid_json"),
     ('[{"order_id":1,"customer_id":2,"order_date":"d"}]', "not_object"),
+    ('[{"order_id":1,"order_id":2}] junk', "not_object"),
+    ("[{'order_id':1}]", "invalid_json"),
     ("null", "not_object"),
     ("7", "not_object"),
     ('"text"', "not_object"),
