@@ -16,9 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted order-time text, anchored at both ends.
-ORDER_TIME_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-                      r"(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$")
+# The accepted order-time text, anchored at both ends: years 0001-9999, hours
+# 00-23, minutes and seconds 00-59, offsets up to 18 hours (the range of a
+# zone offset). Day and month validity is left to the parser.
+ORDER_TIME_PATTERN = (r"^(000[1-9]|00[1-9][0-9]|0[1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}"
+                      r"(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
+                      r"(Z|[+-](0[0-9]|1[0-7]):[0-5][0-9]|[+-]18:00)?)?$")
 
 _MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000,
            "day": 86_400_000_000}

@@ -13,7 +13,7 @@ from ledgerline.sources.topics import message_text
 from tests.brute_decoder import decode
 
 ORDER_TIME = re.compile(r"(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?"
-                        r"(Z|[+-]\d{2}:\d{2})?)?")
+                        r"(Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?)?")
 UTC = datetime.timezone.utc
 
 

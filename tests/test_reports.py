@@ -83,12 +83,13 @@ def test_large_line_is_exact(shop):
 
 def test_unreadable_times_form_one_group_last(shop):
     odd = [(1, 1, "2026-03-18 10:00:00"), (2, 1, "10:00:00"), (3, 1, "1773829200000"),
-           (4, 1, "null"), (5, 1, ""), (6, 1, "2026-02-30T10:00:00"),
+           (4, 1, "null"), (5, 1, ""), (6, 1, "2026-02-30T10:00:00"), (10, 1, "2026-03-18T24:00:00"),
+           (11, 1, "0000-01-01"),
            (7, 1, "2026-03-18T10:00:00+05:30"), (8, 1, "2026-03-18T10:00:00Z"), (9, 1, "2026-03-18")]
     c, p, o, i = shop(orders=odd)
     got = rows(reports.orders_over_time(o).collect())
     assert got == [(datetime.datetime(2026, 3, 18, 0, 0), 1), (datetime.datetime(2026, 3, 18, 4, 30), 1),
-                   (minute(0), 1), (None, 6)]
+                   (minute(0), 1), (None, 8)]
 
 
 def test_category_and_product_revenue_agree(spark, small):
