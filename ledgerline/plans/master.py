@@ -43,26 +43,55 @@ def latest_customers(records: DataFrame) -> DataFrame:
     return latest_by_key(rows, "customer_id", ["customer_name", "city"])
 
 
-def price_periods(rows: DataFrame) -> DataFrame:
+def price_periods(rows: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     """Periods of unchanged price per product from product records carrying
     kafka_ts, kafka_partition and kafka_offset.
 
     A period starts at a product's first record and wherever the price differs
-    from the previous record's; re-sends at the same price extend it."""
-    w = Window.partitionBy("product_id").orderBy(*_POSITION)
-    flagged = rows.select("product_id", "price", *_POSITION,
-                          F.coalesce(F.lag("price").over(w) != F.col("price"), F.lit(True))
-                          .cast("int").alias("starts"))
-    numbered = flagged.withColumn(
-        "period", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    periods = (numbered.groupBy("product_id", "period")
-               .agg(F.min_by("price", F.struct(*_POSITION)).alias("price"),
-                    F.min("kafka_ts").alias("valid_from"),
-                    F.count(F.lit(1)).alias("records")))
-    by_product = Window.partitionBy("product_id").orderBy("period")
-    return (periods.withColumn("valid_to", F.lead("valid_from").over(by_product))
-            .select("product_id", "price", "valid_from", "valid_to", "records",
-                    F.col("valid_to").isNull().alias("is_current")))
+    from the previous record's; re-sends at the same price extend it. Records
+    are ordered only within (product, day of broker time); one summary row per
+    active day carries the previous day's last price and the open period into
+    the next day, so a product sent very often is spread over many tasks.
+    """
+    pos = F.struct(*[F.col(c) for c in _POSITION])
+    step_us = bucket_seconds * 1_000_000
+    r = rows.select("product_id", "price", *_POSITION,
+                    F.floor(F.unix_micros("kafka_ts") / step_us).alias("_b"))
+    in_bucket = Window.partitionBy("product_id", "_b").orderBy(*_POSITION)
+    across = Window.partitionBy("product_id").orderBy("_b")
+    r = r.withColumn("_prev", F.lag("price").over(in_bucket))
+    days = (r.groupBy("product_id", "_b")
+            .agg(F.max_by("price", pos).alias("_last_price"))
+            .withColumn("_before", F.lag("_last_price").over(across)))
+    r = r.join(days.select("product_id", "_b", "_before"), ["product_id", "_b"], "inner")
+    earlier = F.when(F.col("_prev").isNotNull(), F.col("_prev")).otherwise(F.col("_before"))
+    r = r.withColumn("_starts", earlier.isNull() | (earlier != F.col("price")))
+    starts = r.where("_starts").select("product_id", "_b", "price", *_POSITION)
+    # Per active day: its first and last period start (if any), the start
+    # still open from earlier days and the first start of a later day.
+    day_starts = starts.groupBy("product_id", "_b").agg(F.min(pos).alias("_first"),
+                                                        F.max(pos).alias("_last_start"))
+    carry = (days.select("product_id", "_b").join(day_starts, ["product_id", "_b"], "left")
+             .withColumn("_carried", F.last("_last_start", ignorenulls=True).over(
+                 across.rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("_later", F.first("_first", ignorenulls=True).over(
+                 across.rowsBetween(1, Window.unboundedFollowing))))
+    # Each start ends where the next start of its product begins: the next
+    # start in the same day, else the first start of a later day.
+    starts = (starts.withColumn("_next", F.lead(pos).over(in_bucket))
+              .join(carry.select("product_id", "_b", "_later"), ["product_id", "_b"], "inner")
+              .withColumn("_end", F.coalesce("_next", "_later")))
+    # Every record belongs to the latest start at or before it.
+    r = r.withColumn("_own", F.max(F.when(F.col("_starts"), pos)).over(
+        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    r = (r.join(carry.select("product_id", "_b", "_carried"), ["product_id", "_b"], "inner")
+         .withColumn("_period", F.coalesce("_own", "_carried")))
+    counts = r.groupBy("product_id", "_period").agg(F.count(F.lit(1)).alias("records"))
+    periods = starts.select("product_id", "price", pos.alias("_period"),
+                            F.col("_end.kafka_ts").alias("valid_to"))
+    return (periods.join(counts, ["product_id", "_period"], "inner")
+            .select("product_id", "price", F.col("_period.kafka_ts").alias("valid_from"),
+                    "valid_to", "records", F.col("valid_to").isNull().alias("is_current")))
 
 
 def product_price_history(records: DataFrame) -> DataFrame:

@@ -124,3 +124,28 @@ def test_adhoc_sql_binds_parameters(spark, small):
     out = run_sql(spark, t, "SELECT COUNT(*) AS n FROM shop_order_items WHERE quantity >= :q", {"q": 50000})
     expected = t.order_items.where("quantity >= 50000").count()
     assert out.collect()[0].n == expected
+
+
+def test_price_periods_cross_day_buckets(spark):
+    rng = random.Random(9)
+    base = datetime.datetime(2026, 3, 1)
+    recs, t = [], base
+    for off in range(400):
+        t += datetime.timedelta(minutes=rng.choice([1, 20, 59, 61, 180, 0]))
+        pid = 7 if rng.random() < 0.6 else rng.randint(1, 4)
+        recs.append((pid, rng.choice([100, 100, 120, 90]), t, 0, off))
+    df = spark.createDataFrame(recs, "product_id int, price int, kafka_ts timestamp, "
+                                     "kafka_partition int, kafka_offset bigint")
+    got = {tuple(r) for r in master.price_periods(df, bucket_seconds=3600).collect()}
+    expected = set()
+    for pid in {r[0] for r in recs}:
+        mine = sorted((r[2], r[3], r[4], r[1]) for r in recs if r[0] == pid)
+        periods = []
+        for ts, _, _, price in mine:
+            if not periods or periods[-1][0] != price:
+                periods.append([price, ts, 0])
+            periods[-1][2] += 1
+        for i, (price, start, n) in enumerate(periods):
+            end = periods[i + 1][1] if i + 1 < len(periods) else None
+            expected.add((pid, price, start, end, n, end is None))
+    assert got == expected
