@@ -80,7 +80,8 @@ def write_bucketed(spark: SparkSession, tables: SalesTables, namespace: str = "s
     partitions (the same hash the bucketing uses), so every task writes a
     single file per bucket. Choose ``buckets`` so that one bucket of the item
     table is a few hundred megabytes."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    where = f" LOCATION '{location.rstrip('/')}'" if location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{where}")
     names = []
     for name, df in tables.as_dict().items():
         key = BUCKET_KEYS[name]
