@@ -6,11 +6,15 @@ page or neighbour, with digests in place of texts, tokens and files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.near_duplicates import near_duplicate_groups
+from ledgerline.llm.pieces import encode_pieces
 from ledgerline.llm.repeats import remove_repeats
+from ledgerline.llm.token_files import read_token_files, write_token_files
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,3 +33,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_files(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each document's token ids lie in binary files, as read back from them."""
+    path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return read_token_files(write_token_files(_documents(spark, folder), path))
+
+
+def piece_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to."""
+    path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_pieces(_documents(spark, folder), path).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
