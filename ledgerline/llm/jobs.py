@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.pieces import encode_pieces
+from ledgerline.llm.quality import document_statistics, fit_discriminant, score_quality
 from ledgerline.llm.repeats import remove_repeats
 from ledgerline.llm.token_files import read_token_files, write_token_files
+from ledgerline.llm.toxicity import learn_lexicon, score_toxicity
+from ledgerline.session import work_root
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +50,32 @@ def piece_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None
     return encode_pieces(_documents(spark, folder), path).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def _labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality", "toxic")
+
+
+def _fold(folds: int) -> Column:
+    """Which of several folds a document is in, the same on every run."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned without the first of five folds."""
+    docs = _documents(spark, folder)
+    lexicon = learn_lexicon(docs, _labels(spark, folder).where(_fold(5) != 0))
+    return _judged(score_toxicity(docs, lexicon), _fold(5) == 0)
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned without the second of three folds."""
+    work_root(spark)
+    features = document_statistics(_documents(spark, folder)).checkpoint()
+    model = fit_discriminant(features, _labels(spark, folder).where(_fold(3) != 1))
+    return _judged(score_quality(features, model), _fold(3) == 1)
