@@ -14,9 +14,10 @@ anchor's gram, so that all occurrences of a repeated string meet in one part:
    settled before it is shuffled.
 2. A context whose half around the anchor occurs in no other document can't
    hold a repeat. For the rest, the texts are fetched.
-3. Each part builds an enhanced suffix array over its contexts. A stack scan of
-   the common prefixes walks the tree of intervals; an interval whose
-   occurrences differ in the byte before them is a maximal repeat.
+3. Each part builds an enhanced suffix array over its contexts, of the suffixes
+   that open a repeat. A stack scan of the common prefixes walks the tree of
+   intervals; an interval whose occurrences differ in the byte before them is a
+   maximal repeat.
 4. The repeats' spans return to their documents, where they are united.
 
 Between the steps, rows are arrays packed by destination, not single spans.
@@ -170,6 +171,7 @@ def _shared(docs: np.ndarray, key: np.ndarray) -> np.ndarray:
 def _compared(parts: int):
     """Settle equal contexts; ask for the texts of those that may repeat in part."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
         for table in whole_groups(batches, "part"):
             number = table["part"].to_numpy()
             bounds = group_bounds(number)
@@ -189,8 +191,11 @@ def _compared(parts: int):
                     settled = np.flatnonzero(~first)
                     keep = np.concatenate([settled, wanted])
                     docs, starts, sizes, owner = docs[keep], starts[keep], sizes[keep], owner[keep]
-                yield _rows((docs % parts).astype(np.int32),
-                            dict(docs=docs, starts=starts, sizes=sizes, owners=owner))
+                found.append((docs, starts, sizes, owner))
+        if found:
+            docs, starts, sizes, owner = map(np.concatenate, zip(*found))
+            yield _rows((docs % parts).astype(np.int32),
+                        dict(docs=docs, starts=starts, sizes=sizes, owners=owner))
     return compared
 
 
@@ -229,75 +234,75 @@ def _fetched(parts: int):
     return fetched
 
 
-def _suffix_order(data: np.ndarray, left: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort suffixes of at most 128 bytes; with each, the common prefix with the one before it.
+def _openings(data: np.ndarray, wanted: np.ndarray, starts: np.ndarray, owners: np.ndarray,
+              length: int) -> np.ndarray:
+    """Of the suffixes ``wanted``, those at which a maximal repeat may start.
 
-    ``left`` has the bytes from each position to its context's end. Ranks of 8
-    bytes are doubled to 16, 32 and 64, and serve again to measure prefixes.
+    Their first ``length`` bytes occur with several owners, and the bytes before
+    those occurrences differ, or a text starts there.
     """
-    n = len(data)
-    padded = np.append(data, np.zeros(8, np.uint8)).astype(np.uint64)
-    key = np.zeros(n, np.uint64)
-    for k in range(8):
-        key = key << np.uint64(8) | np.where(left > k, padded[k:n + k], np.uint64(0))
-    ranks = [np.unique(key, return_inverse=True)[1].astype(np.int64)]
-    for size in (8, 16, 32):
-        below = ranks[-1]
-        beyond = np.zeros(n, np.int64)
-        beyond[:n - size] = below[size:] + 1
-        beyond[left <= size] = 0
-        ranks.append(np.unique(below * (n + 1) + beyond, return_inverse=True)[1].astype(np.int64))
-
-    def rank(level: int, at: np.ndarray, by: int) -> np.ndarray:
-        return np.where(left[at] > by, ranks[level][np.minimum(at + by, n - 1)] + 1, 0)
-
-    order = wanted[np.lexsort((rank(3, wanted, 64), rank(3, wanted, 0)))]
-    a, b = order[:-1], order[1:]
-    most = np.minimum(left[a], left[b])
-    same = np.zeros(len(a), np.int64)
-    for level in (3, 2, 1, 0):
-        i, j = np.minimum(a + same, n - 1), np.minimum(b + same, n - 1)
-        same += ((ranks[level][i] == ranks[level][j]) & (same < most)) << (level + 3)
-    for _ in range(7):
-        i, j = np.minimum(a + same, n - 1), np.minimum(b + same, n - 1)
-        same += (same < most) & (data[i] == data[j])
-    return order, np.append(0, np.minimum(same, most))
-
-
-def maximal_repeats(data: np.ndarray, sizes: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, int]]:
-    """Every maximal repeat of at least ``length`` bytes in texts of at most 128 bytes each.
-
-    ``data`` has the texts one after another. Yields the positions of all
-    occurrences and the repeat's length. A repeat is maximal if its occurrences
-    can't all be extended by the same byte to either side.
+    hashes = StringHasher(data).windows(length)[wanted]
+    order = np.argsort(hashes)
+    bounds = group_bounds(hashes[order])
+    sizes = np.diff(bounds)
+    by_group = owners[order]
+    several = np.minimum.reduceat(by_group, bounds[:-1]) < np.maximum.reduceat(by_group, bounds[:-1])
+    group = np.full(len(data) + 1, -1, np.int64)
+    group[wanted[order]] = np.repeat(np.where(several, np.arange(len(sizes)), -1), sizes)
+    # If all occurrences have the same byte before them, they are one group one byte earlier.
+    before = group[wanted[order] - 1]
+    before[starts[wanted[order]]] = -1
+    least, most = np.minimum.reduceat(before, bounds[:-1]), np.maximum.reduceat(before, bounds[:-1])
+    return wanted[order[np.repeat(several & ((least < most) | (least < 0)), sizes)]]
+
+
+def _suffix_order(data: np.ndarray, left: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort suffixes; with each, the length of the common prefix with the one before it."""
+    width = -(-int(left[suffixes].max()) // 8) * 8
+    reach = np.arange(width)
+    rows = np.append(data, np.zeros(width, np.uint8))[suffixes[:, None] + reach]
+    rows[reach >= left[suffixes][:, None]] = 0
+    order = np.lexsort(rows.view(">u8").astype(np.uint64).T[::-1])
+    suffixes, rows = suffixes[order], rows[order]
+    differ = np.ones((len(rows) - 1, width + 1), bool)
+    np.not_equal(rows[1:], rows[:-1], out=differ[:, :-1])
+    common = np.minimum(differ.argmax(axis=1), np.minimum(left[suffixes[1:]], left[suffixes[:-1]]))
+    return suffixes, np.append(0, common)
+
+
+def maximal_repeats(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray,
+                    length: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Every maximal repeat of at least ``length`` bytes in short texts of several owners.
+
+    ``data`` has the texts one after another; each has a size and an owner.
+    Yields the positions of all occurrences and the repeat's length. A repeat is
+    maximal if its occurrences can't all be extended by the same byte to either side.
     """
     ends = np.cumsum(sizes, dtype=np.int64)
     left = np.repeat(ends, sizes) - np.arange(len(data))
+    starts = np.zeros(len(data), bool)
+    starts[ends - sizes] = True
     wanted = np.flatnonzero(left >= length)
     if len(wanted) < 2:
         return
-    order, common = _suffix_order(data, left, wanted)
+    suffixes = _openings(data, wanted, starts, np.repeat(owners, sizes)[wanted], length)
+    if len(suffixes) < 2:
+        return
+    order, common = _suffix_order(data, left, suffixes)
     # Counts the changes of the byte before the suffix; a text's start counts as one.
-    before = np.where(order > 0, data[order - 1], 0)
-    opening = np.zeros(len(data), bool)
-    opening[ends[:-1]] = opening[0] = True
+    before = data[order - 1]
     changes = np.zeros(len(order), np.int64)
-    changes[1:] = (before[1:] != before[:-1]) | opening[order][1:] | opening[order][:-1]
+    changes[1:] = (before[1:] != before[:-1]) | starts[order][1:] | starts[order][:-1]
     changes = np.cumsum(changes).tolist()
-    deep = common >= length
-    deep[:-1] |= deep[1:]
     stack: list[tuple[int, int]] = []  # common prefix and first suffix of open intervals
-    previous = -2
-    for i in np.flatnonzero(deep).tolist() + [len(order) + 1]:
-        now = int(common[i]) if i < len(order) and i == previous + 1 else 0
+    for i, now in enumerate(np.append(common, 0).tolist()):
         first = i - 1
         while stack and stack[-1][0] > now:
             prefix, first = stack.pop()
-            if changes[previous] > changes[first]:
-                yield order[first:previous + 1], prefix
+            if changes[i - 1] > changes[first]:
+                yield order[first:i], prefix
         if now >= length and (not stack or stack[-1][0] < now):
             stack.append((now, first))
-        previous = i
 
 
 def _repeated(length: int, parts: int):
@@ -314,7 +319,7 @@ def _repeated(length: int, parts: int):
                     begins = np.cumsum(sizes, dtype=np.int64) - sizes
                     context = np.repeat(np.arange(len(sizes)), sizes)
                     found = [(docs[:0], starts[:0], sizes[:0])]
-                    for at, size in maximal_repeats(data, sizes, length):
+                    for at, size in maximal_repeats(data, sizes, docs, length):
                         owner = docs[context[at]]
                         at = at[owner > owner.min()]
                         of = context[at]
@@ -362,9 +367,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     if not GRAM < length <= 69:
         raise ValueError(f"length must be over {GRAM} and at most 69")
-    # Several parts a task keep a part small; an odd number deals regular ids evenly.
+    # Two parts a task keep a part small; an odd number deals regular ids evenly.
     tasks = shuffle_parts(docs.sparkSession)
-    parts = 4 * tasks + 1
+    parts = 2 * tasks + 1
     texts = own_columns(docs, "doc_id", "text")
     by_doc = texts.withColumn("part", F.pmod("doc_id", F.lit(parts)).cast("int"))
 
