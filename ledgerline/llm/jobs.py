@@ -11,12 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.decontamination import benchmark_leaks
 from ledgerline.llm.near_duplicates import near_duplicate_groups
+from ledgerline.llm.neighbours import nearest_neighbours
 from ledgerline.llm.pieces import encode_pieces
 from ledgerline.llm.quality import document_statistics, fit_discriminant, score_quality
 from ledgerline.llm.repeats import remove_repeats
 from ledgerline.llm.token_files import read_token_files, write_token_files
 from ledgerline.llm.toxicity import learn_lexicon, score_toxicity
+from ledgerline.llm.url_rules import judge_urls
+from ledgerline.llm.warc import read_archives, write_archives
 from ledgerline.session import work_root
 
 
@@ -79,3 +83,24 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
     features = document_statistics(_documents(spark, folder)).checkpoint()
     model = fit_discriminant(features, _labels(spark, folder).where(_fold(3) != 1))
     return _judged(score_quality(features, model), _fold(3) == 1)
+
+
+def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, exactly or with a few words edited."""
+    return benchmark_leaks(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    return nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id % 100 = 0", k=10)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record, as read back from web archives."""
+    return read_archives(write_archives(spark.read.parquet(f"{folder}/pages.parquet"))).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages' URLs are allowed or blocked."""
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"))

@@ -83,7 +83,7 @@ class Lexicon:
 
 
 def weigh(automaton, text: str | None) -> tuple[float, int]:
-    """The weight of all lexicon words of a text, each counted once, and its number of words."""
+    """The weight of all lexicon words of a text, each counted twice at most, and its number of words."""
     folded = fold(text or "")
     words = folded.count(" ") - 1 if len(folded) > 2 else 0
     if not len(automaton):
@@ -99,7 +99,8 @@ def weigh(automaton, text: str | None) -> tuple[float, int]:
     for start, end in excused:
         for at in [at for at in best if start <= at <= end]:
             del best[at]
-    return sum({folded[start:end]: weight for start, (weight, end) in best.items()}.values()), words
+    uses = Counter((folded[start:end], weight) for start, (weight, end) in best.items())
+    return sum(weight * min(n, 2) for (_, weight), n in uses.items()), words
 
 
 def _chosen(rows: list, toxic: int, clean: int) -> dict[str, float]:
