@@ -141,7 +141,17 @@ def _matching_windows(word_bits: np.ndarray, sample_bits: np.ndarray, sizes: lis
 
 
 def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """The least edit distance between ``item`` and any run of ``text``, and where the run ends."""
+    """The least edit distance between ``item`` and any run of ``text``, and where the run ends.
+
+    A distance beyond the allowed edits may come out too small, but never within them.
+    """
+    for at in np.flatnonzero(text[:max(0, len(text) - len(item) + 1)] == item[0]).tolist():
+        if np.array_equal(text[at:at + len(item)], item):
+            return 0, at + len(item)
+    # Each word of the item that the text lacks takes an edit.
+    lacking = int((~np.isin(item, text)).sum())
+    if lacking > int(EDITS * len(item)):
+        return lacking, len(text)
     reach = np.arange(len(text) + 1)
     row = np.zeros(len(text) + 1, np.int64)  # a match may start anywhere
     for k, word in enumerate(item, 1):
