@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # zone offset). Day and month validity is left to the parser.
 ORDER_TIME_PATTERN = (r"^(000[1-9]|00[1-9][0-9]|0[1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}"
                       r"(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
-                      r"(Z|[+-](0[0-9]|1[0-7]):[0-5][0-9]|[+-]18:00)?)?$")
+                      r"(Z|[+-](0[0-9]|1[0-7]):[0-5][0-9]|[+-]18:00)?)?\z")
 
 _MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000,
            "day": 86_400_000_000}
@@ -34,8 +34,8 @@ def _col(c: Column | str) -> Column:
 def parse_order_time(text: Column | str = "order_date") -> Column:
     """Order-time text to a TIMESTAMP instant, NULL when it is not readable."""
     s = _col(text)
-    has_zone = s.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$")
-    is_date = s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    has_zone = s.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})\z")
+    is_date = s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     explicit = (F.when(is_date, F.concat(s, F.lit("T00:00:00Z")))
                 .when(has_zone, s)
                 .otherwise(F.concat(s, F.lit("Z"))))

@@ -1,8 +1,8 @@
 """Daily order forecast.
 
-The forecast for each of the next days is the mean of the same weekday over
-the most recent weeks of history, scaled by the ratio of the last week's
-volume to the mean weekly volume of those weeks (a damped level adjustment).
+The forecast for each of the next days is a mean over the whole history in
+which a day counts half as much for every four weeks of its age: the recent
+level, times the weekday's usual share of it. Days without orders count as zero.
 Everything is computed on the daily series, which has one row per calendar
 day however many orders there are.
 """
@@ -23,32 +23,25 @@ def daily_order_counts(orders: DataFrame) -> DataFrame:
 
 
 def daily_order_forecast(orders: DataFrame, horizon_days: int = 7,
-                         history_weeks: int = 4) -> DataFrame:
+                         half_life_days: int = 28) -> DataFrame:
     """Forecast order counts for the ``horizon_days`` after the last order day.
 
     Columns: forecast_day, weekday (1 = Sunday ... 7 = Saturday),
-    forecast_orders, history_days (same-weekday days averaged)."""
+    forecast_orders, history_days (same-weekday days averaged). A weekday that
+    the history lacks gets the level of all days."""
     daily = daily_order_counts(orders)
-    last = daily.agg(F.max("order_day").alias("last_day")).withColumn("_k", F.lit(1))
-    # The last day is a single-row aggregate joined to each day on a constant key.
-    hist = (daily.withColumn("_k", F.lit(1)).join(last, "_k")
-            .where(F.col("order_day") > F.date_sub("last_day", 7 * history_weeks)))
-    recent = hist.where(F.col("order_day") > F.date_sub("last_day", 7))
-    level = (hist.agg((F.sum("orders") / F.lit(float(history_weeks))).alias("_weekly_mean"))
-             .withColumn("_k", F.lit(1))
-             .join(recent.agg(F.sum("orders").alias("_last_week")).withColumn("_k", F.lit(1)), "_k"))
-    by_weekday = (hist.groupBy(F.dayofweek("order_day").alias("weekday"))
-                  .agg(F.avg("orders").alias("_mean"), F.count(F.lit(1)).alias("history_days")))
-    horizon = (last.select("_k", F.explode(F.sequence(F.date_add("last_day", 1),
-                                                       F.date_add("last_day", horizon_days)))
-                           .alias("forecast_day")))
-    out = (horizon.withColumn("weekday", F.dayofweek("forecast_day"))
-           .join(by_weekday, "weekday", "left")
-           .join(level, "_k", "left"))
-    ratio = F.when(F.col("_weekly_mean") > 0, F.col("_last_week") / F.col("_weekly_mean")).otherwise(1.0)
-    damped = F.lit(0.5) + F.lit(0.5) * ratio
-    return out.select("forecast_day", "weekday",
-                      F.round(F.coalesce(F.col("_mean"), F.lit(0.0)) * damped, 2)
-                      .alias("forecast_orders"),
-                      F.coalesce(F.col("history_days"), F.lit(0)).cast("bigint").alias("history_days")
-                      ).orderBy("forecast_day")
+    span = daily.agg(F.min("order_day").alias("first_day"), F.max("order_day").alias("last_day")).where(
+        "last_day is not null")
+    days = (span.select("last_day", F.explode(F.sequence("first_day", "last_day")).alias("order_day"))
+            .join(daily, "order_day", "left")
+            .select(F.dayofweek("order_day").alias("weekday"), F.coalesce("orders", F.lit(0)).alias("orders"),
+                    F.pow(F.lit(0.5), F.datediff("last_day", "order_day") / half_life_days).alias("weight")))
+    mean = F.sum(F.col("orders") * F.col("weight")) / F.sum("weight")
+    by_weekday = days.groupBy("weekday").agg(mean.alias("usual"), F.count("*").alias("history_days"))
+    horizon = span.select(F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon_days)))
+                          .alias("forecast_day"))
+    return (horizon.withColumn("weekday", F.dayofweek("forecast_day")).join(by_weekday, "weekday", "left")
+            .crossJoin(days.agg(mean.alias("level")))  # one row
+            .select("forecast_day", "weekday", F.round(F.coalesce("usual", "level"), 2).alias("forecast_orders"),
+                    F.coalesce("history_days", F.lit(0)).cast("bigint").alias("history_days"))
+            .orderBy("forecast_day"))

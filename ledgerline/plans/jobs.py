@@ -9,6 +9,7 @@ to test the jobs.
 
 from __future__ import annotations
 
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,12 @@ from ledgerline.operators.profile import json_field_profile as profile_fields
 from ledgerline.plans import approximate, customers, feed, forecast, master, quality, reports, sales
 from ledgerline.plans.adhoc import EXAMPLE_SQL, run_sql
 from ledgerline.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from ledgerline.session import work_root
 from ledgerline.sources.tables import read_sales_tables
 from ledgerline.sources.tables import read_topic_records as read_records
 from ledgerline.sources.topics import message_text as payload_texts
 from ledgerline.sources.topics import spread
+from ledgerline.streaming.sinks import VersionedTable
 
 SQL_DIR = Path(__file__).parent
 
@@ -31,9 +34,9 @@ def statement_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def read_topic_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The retained topic records, spread over the cores for decoding."""
-    return spread(read_records(spark, folder))
+def read_topic_records(spark: SparkSession, folder: str, tasks: int | None = None) -> DataFrame:
+    """The retained topic records, dealt out over ``tasks`` for decoding if given."""
+    return spread(read_records(spark, folder), tasks)
 
 
 def _utc(spark: SparkSession) -> None:
@@ -161,7 +164,12 @@ def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dedup_order_items(read_sales_tables(spark, folder).order_items)
+    """Replace an order-items table by a new version without exact copies; returns that version."""
+    items = read_sales_tables(spark, folder).order_items.select(ORDER_ITEMS.names)
+    table = VersionedTable(f"{work_root(spark)}/order-items-{uuid.uuid4().hex}", items.schema)
+    table.replace(spark, items)
+    quality.rewrite_without_copies(spark, table)
+    return table.read(spark)
 
 
 def namesake_customers(spark: SparkSession, folder: str) -> DataFrame:

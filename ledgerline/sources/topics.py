@@ -110,20 +110,8 @@ def message_text(records: DataFrame) -> DataFrame:
                           payload_text("value").alias("value"))
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Spread records over more tasks before CPU-heavy decoding when the
-    source yields fewer splits than the session's shuffle parallelism (capped
-    by the cores): a few large unsplittable files, or a micro-batch from a
-    single partition. Records are hashed by position, so a retried task sees
-    the same rows. Inputs with enough splits are left alone and cost no
-    shuffle; for Kafka, ``KafkaTopics.min_partitions`` splits without one."""
-    try:
-        spark = records.sparkSession
-        target = min(spark.sparkContext.defaultParallelism,
-                     int(spark.conf.get("spark.sql.shuffle.partitions")))
-        splits = records.rdd.getNumPartitions()
-    except Exception:
-        return records
-    if splits >= target:
-        return records
-    return records.repartition(target, "topic", "kafka_partition", "kafka_offset")
+def spread(records: DataFrame, tasks: int | None) -> DataFrame:
+    """Deal records out over ``tasks`` before decoding, for an archive of a few
+    large files that can't be split; with None they stay where they were read.
+    Records are hashed by position, so a retried task sees the same rows."""
+    return records.repartition(tasks, "topic", "kafka_partition", "kafka_offset") if tasks else records

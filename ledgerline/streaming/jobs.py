@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.plans import reports
 from ledgerline.schemas import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from ledgerline.session import work_root
-from ledgerline.sources.publish import json_messages
+from ledgerline.sources.publish import publish_to_folder
 from ledgerline.sources.tables import SalesTables, read_landed
 from ledgerline.sources.topics import RecordArchive
 from ledgerline.streaming import live
@@ -43,6 +43,7 @@ def scratch(spark: SparkSession, name: str) -> str:
 def _ingest_one(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     wh = Warehouse(scratch(spark, f"ingest-{topic}"))
+    wh.register_catalog(spark)
     q = start_topic_ingest(spark, topic_archive(folder), topic, wh, available_now=True)
     q.awaitTermination()
     return wh.read(spark, ENTITIES[topic].table)
@@ -201,7 +202,8 @@ def latest_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_json_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed orders as messages for the orders topic."""
-    return json_messages(read_landed(spark, folder, "shop_orders"), "orders")
+    """Publish the landed orders to a folder of JSON lines; returns the messages as written there."""
+    path = publish_to_folder(read_landed(spark, folder, "shop_orders"), "orders", scratch(spark, "published"))
+    return spark.read.text(path).select(F.lit("orders").alias("topic"), "value")
 
 

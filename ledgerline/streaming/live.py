@@ -214,10 +214,13 @@ def watermarked_minute_counts_stream(spark: SparkSession, source, path: str, che
                                      trigger_seconds: int = 10) -> StreamingQuery:
     """Final per-minute order counts, each emitted once the event-time
     watermark (the latest order time seen minus ``lateness``) has passed the
-    minute. Records later than that are dropped; unreadable times are left out."""
+    minute. Records later than that are dropped; unreadable times are left out,
+    and so are times over a day past the present, which would close every minute
+    before them."""
     orders = decoded_stream(spark, source, ORDERS)
     timed = (orders.withColumn("order_ts", parse_order_time("order_date"))
-             .where(F.col("order_ts").isNotNull()).withWatermark("order_ts", lateness))
+             .where(F.col("order_ts") <= F.current_timestamp() + F.expr("interval 1 day"))
+             .withWatermark("order_ts", lateness))
     counts = (timed.groupBy(F.window("order_ts", "1 minute").alias("w"))
               .agg(F.count(F.lit(1)).alias("order_count"))
               .select(F.col("w.start").alias("order_minute"), "order_count"))

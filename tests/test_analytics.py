@@ -6,12 +6,10 @@ import pytest
 from ledgerline.plans import jobs
 from tests.sqlcheck import duckdb_rows, rows, same_rows
 
-REPORTS = {"total_revenue", "revenue_by_customer", "top_products", "orders_over_time",
-           "revenue_by_category", "customer_order_summary"}
-ORDERED = {"adhoc_sql", "revenue_by_city", "average_order_value_by_city", "revenue_per_day", "revenue_per_minute",
+ORDERED = {"adhoc_sql", "revenue_by_city", "average_order_value_by_city", "revenue_per_day", "revenue_per_minute", "orders_over_time",
            "cumulative_revenue_by_day", "top_10_products_by_revenue"}
 WITH_SQL = sorted(os.path.basename(p)[:-4] for p in glob.glob(os.path.join(
-    os.path.dirname(jobs.__file__), "*.sql")) if os.path.basename(p)[:-4] not in REPORTS)
+    os.path.dirname(jobs.__file__), "*.sql")))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

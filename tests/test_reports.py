@@ -4,20 +4,22 @@ import os
 import pytest
 
 from ledgerline.plans import jobs, reports
-from tests.sqlcheck import duckdb_rows, rows, same_rows
+from tests.salescheck import Shop, agrees
+from tests.sqlcheck import rows
 
-# A small shop made up for the test: a namesake customer, a customer without
-# orders, an order without items, an order of an unknown customer, an item of
+# A plant nursery made up for the test: two customers of one name in one town, one
+# without orders, an order without lines, an order of an unknown customer, a line of
 # an unknown order and product, and a line sold below list price.
-CUSTOMERS = [(1, "Asha", "Mumbai"), (2, "Ben", "Pune"), (3, "Chen", "Delhi"),
-             (4, "Asha", "Mumbai"), (5, "Dana", "Goa")]
-PRODUCTS = [(101, "Laptop", "Electronics", 50000), (102, "Phone", "Electronics", 20000),
-            (103, "Keyboard", "Accessories", 2000), (104, "Mouse", "Accessories", 1000)]
-ORDERS = [(1, 1, "2026-03-18T10:00:00"), (2, 2, "2026-03-18T10:00:59.999999"),
-          (3, 4, "2026-03-18T10:01:00.000001"), (4, 3, "2026-03-18T10:01:30.500000"),
-          (5, 9, "2026-03-18T10:03:00.250000")]
-ITEMS = [(1, 1, 101, 2, 50000), (2, 1, 103, 1, 2000), (3, 2, 102, 3, 19000),
-         (4, 3, 103, 3, 2000), (5, 5, 101, 1, 50000), (6, 8, 999, 1, 700)]
+CUSTOMERS = [(31, "Ilse Brandt", "Lübeck"), (32, "Tomás Vega", "Girona"), (35, "Noor Haddad", "Leiden"),
+             (38, "Ilse Brandt", "Lübeck"), (40, "Petra Novak", "Brno")]
+PRODUCTS = [(701, "Quince sapling", "Trees", 38), (702, "Medlar sapling", "Trees", 44),
+            (711, "Willow basket", "Tools", 17), (712, "Hand rake", "Tools", 9)]
+ORDERS = [(5001, 31, "2026-03-18T10:00:00"), (5002, 32, "2026-03-18T10:00:59.999999"),
+          (5003, 38, "2026-03-18T10:01:00.000001"), (5004, 35, "2026-03-18T10:01:30.500000"),
+          (5005, 77, "2026-03-18T10:03:00.250000")]
+ITEMS = [(1, 5001, 702, 4, 44), (2, 5001, 712, 2, 9), (3, 5002, 701, 6, 35),
+         (4, 5003, 711, 5, 17), (5, 5005, 702, 1, 44), (6, 5999, 790, 3, 12)]
+NURSERY = Shop(CUSTOMERS, PRODUCTS, ORDERS, ITEMS)
 
 
 @pytest.fixture()
@@ -37,34 +39,27 @@ def minute(m):
     return datetime.datetime(2026, 3, 18, 10, m)
 
 
-def test_golden_rows_in_order(shop):
-    c, p, o, i = shop()
-    assert rows(reports.total_revenue(i).collect()) == [(215700,)]
-    assert rows(reports.revenue_by_customer(o, c, i).collect()) == [
-        ("Asha", "Mumbai", 2, 108000), ("Ben", "Pune", 1, 57000)]
-    assert rows(reports.top_products(i, p).collect()) == [
-        ("Keyboard", "Accessories", 4, 8000), ("Laptop", "Electronics", 3, 150000),
-        ("Phone", "Electronics", 3, 57000)]
+def made(c, p, o, i):
+    return {"total_revenue": reports.total_revenue(i), "revenue_by_customer": reports.revenue_by_customer(o, c, i),
+            "top_products": reports.top_products(i, p), "revenue_by_category": reports.revenue_by_category(i, p),
+            "customer_order_summary": reports.customer_order_summary(c, o, i)}
+
+
+@pytest.mark.parametrize("times", [1, 2])
+def test_reports_of_a_small_shop(shop, times):
+    c, p, o, i = shop(times=times)
+    expected = Shop(CUSTOMERS * times, PRODUCTS * times, ORDERS * times, ITEMS * times)
+    for name, df in made(c, p, o, i).items():
+        assert agrees(name, rows(df.collect()), expected), name
     assert rows(reports.orders_over_time(o).collect()) == [
-        (minute(0), 2), (minute(1), 2), (minute(3), 1)]
-    assert rows(reports.revenue_by_category(i, p).collect()) == [
-        ("Electronics", 207000, 6), ("Accessories", 8000, 4)]
-    assert rows(reports.customer_order_summary(c, o, i).collect()) == [
-        ("Asha", "Mumbai", 2, 6, 108000), ("Ben", "Pune", 1, 3, 57000),
-        ("Chen", "Delhi", 1, None, None), ("Dana", "Goa", 0, None, None)]
+        (minute(0), 2 * times), (minute(1), 2 * times), (minute(3), times)]
 
 
-def test_every_table_loaded_twice(shop):
-    c, p, o, i = shop(times=2)
-    assert rows(reports.total_revenue(i).collect()) == [(431400,)]
+def test_some_rows_by_hand(shop):
+    c, p, o, i = shop()
+    assert rows(reports.total_revenue(i).collect()) == [(176 + 18 + 210 + 85 + 44 + 36,)]
     assert rows(reports.revenue_by_customer(o, c, i).collect()) == [
-        ("Asha", "Mumbai", 2, 864000), ("Ben", "Pune", 1, 456000)]
-    assert rows(reports.top_products(i, p).collect())[0] == ("Keyboard", "Accessories", 16, 32000)
-    assert [r[1] for r in rows(reports.orders_over_time(o).collect())] == [4, 4, 2]
-    assert rows(reports.revenue_by_category(i, p).collect()) == [
-        ("Electronics", 828000, 24), ("Accessories", 32000, 16)]
-    summary = rows(reports.customer_order_summary(c, o, i).collect())
-    assert summary[0] == ("Asha", "Mumbai", 2, 48, 864000)
+        ("Ilse Brandt", "Lübeck", 2, 279), ("Tomás Vega", "Girona", 1, 210)]
 
 
 def test_empty_tables(shop):
@@ -77,19 +72,19 @@ def test_empty_tables(shop):
 
 
 def test_large_line_is_exact(shop):
-    c, p, o, i = shop(items=[(1, 1, 101, 50000, 50000)])
+    c, p, o, i = shop(items=[(1, 5001, 701, 50000, 50000)])
     assert rows(reports.total_revenue(i).collect()) == [(2500000000,)]
 
 
 def test_unreadable_times_form_one_group_last(shop):
     odd = [(1, 1, "2026-03-18 10:00:00"), (2, 1, "10:00:00"), (3, 1, "1773829200000"),
            (4, 1, "null"), (5, 1, ""), (6, 1, "2026-02-30T10:00:00"), (10, 1, "2026-03-18T24:00:00"),
-           (11, 1, "0000-01-01"),
+           (11, 1, "0000-01-01"), (12, 1, "2026-03-18T10:00:00Z\n"),
            (7, 1, "2026-03-18T10:00:00+05:30"), (8, 1, "2026-03-18T10:00:00Z"), (9, 1, "2026-03-18")]
     c, p, o, i = shop(orders=odd)
     got = rows(reports.orders_over_time(o).collect())
     assert got == [(datetime.datetime(2026, 3, 18, 0, 0), 1), (datetime.datetime(2026, 3, 18, 4, 30), 1),
-                   (minute(0), 1), (None, 8)]
+                   (minute(0), 1), (None, 9)]
 
 
 def test_category_and_product_revenue_agree(spark, small):
@@ -98,18 +93,14 @@ def test_category_and_product_revenue_agree(spark, small):
     assert t == c
 
 
-REPORTS = ["total_revenue", "revenue_by_customer", "top_products", "orders_over_time",
-           "revenue_by_category", "customer_order_summary"]
-
-
-@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("name", ["revenue_by_customer", "top_products", "revenue_by_category",
+                                  "customer_order_summary", "top_customers_per_city"])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_report_matches_its_sql(spark, data_root, name, folder):
+def test_report_matches_a_plain_calculation(spark, data_root, name, folder):
     path = f"{data_root}/{folder}"
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables in the test data")
-    got = rows(getattr(jobs, name)(spark, path).collect())
-    assert same_rows(got, duckdb_rows(path, jobs.statement_sql(name)), ordered=True)
+    assert agrees(name, rows(getattr(jobs, name)(spark, path).collect()), Shop.read(path))
 
 
 def test_bucketed_tables_give_the_same_reports_with_fewer_shuffles(spark, small, scratch_dir):

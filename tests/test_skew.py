@@ -1,6 +1,6 @@
 """Jobs on made-up tables where one customer places a third of the orders and
 one product has a third of the lines, compared with their SQL statements run
-in DuckDB over the same rows."""
+in DuckDB over the same rows, or with a plain calculation."""
 
 import datetime
 import random
@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from ledgerline.plans import customers, jobs, reports, sales
+from tests.salescheck import Shop, agrees
 from tests.sqlcheck import rows, same_rows
 
 
@@ -50,7 +51,7 @@ def skewed(spark):
     con = duckdb.connect()
     for k, v in frames.items():
         con.register(k, v)
-    return dfs, con
+    return dfs, con, Shop(cust, prod, orders, items)
 
 
 CASES = {
@@ -74,15 +75,17 @@ CASES = {
     "sessionize_customer_orders": lambda t: customers.sessionize_customer_orders(t["shop_orders"]),
     "weekly_cohort_retention": lambda t: customers.weekly_cohort_retention(t["shop_orders"]),
 }
-ORDERED = {"revenue_by_customer", "top_products", "orders_over_time", "revenue_by_category",
-           "customer_order_summary"}
+ORDERED = {"orders_over_time"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_hot_keys_give_exact_results(spark, skewed, name):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    dfs, con = skewed
+    dfs, con, shop = skewed
     got = rows(CASES[name](dfs).collect())
+    if hasattr(shop, name):
+        assert agrees(name, got, shop)
+        return
     expected = rows(con.execute(jobs.statement_sql(name)).fetchall())
     assert same_rows(got, expected, ordered=name in ORDERED)
 
@@ -102,7 +105,7 @@ def test_hot_customer_join_is_split_by_adaptive_execution(spark, skewed):
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        dfs, _ = skewed
+        dfs, *_ = skewed
         df = reports.customer_order_summary(dfs["shop_customers"], dfs["shop_orders"],
                                             dfs["shop_order_items"])
         df.collect()

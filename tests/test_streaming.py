@@ -11,7 +11,8 @@ from ledgerline.streaming.ingest import Warehouse, ingest_all_topics, start_topi
 from ledgerline.streaming.sinks import CheckpointMismatch
 from tests.streamkit import as_payloads, write_records
 from tests.test_decode import CASES
-from tests.test_reports import CUSTOMERS as C_ROWS, ITEMS as I_ROWS, ORDERS as O_ROWS, PRODUCTS as P_ROWS
+from tests.salescheck import agrees
+from tests.test_reports import CUSTOMERS as C_ROWS, ITEMS as I_ROWS, ORDERS as O_ROWS, NURSERY, PRODUCTS as P_ROWS
 from tests.sqlcheck import rows
 
 
@@ -38,11 +39,11 @@ def test_round_trip_gives_the_golden_reports(spark, scratch_dir):
     got = counts(ingest_all_topics(spark, RecordArchive(archive), wh))
     assert got == {"orders": (5, 0), "order_items": (6, 0), "customers": (5, 0), "products": (4, 0)}
     t = tables(spark, wh)
-    assert rows(reports.total_revenue(t.order_items).collect()) == [(215700,)]
+    assert rows(reports.total_revenue(t.order_items).collect()) == NURSERY.total_revenue()
     assert rows(reports.revenue_by_customer(t.orders, t.customers, t.order_items).collect()) == [
-        ("Asha", "Mumbai", 2, 108000), ("Ben", "Pune", 1, 57000)]
+        ("Ilse Brandt", "Lübeck", 2, 279), ("Tomás Vega", "Girona", 1, 210)]
     assert rows(reports.customer_order_summary(t.customers, t.orders, t.order_items).collect())[-1] == (
-        "Dana", "Goa", 0, None, None)
+        "Petra Novak", "Brno", 0, None, None)
     names = {r.tableName for r in spark.sql("SHOW TABLES IN db").collect()}
     assert {"orders", "order_items", "customers", "products", "rejects"} <= names
 
@@ -62,7 +63,7 @@ def test_resume_idle_restart_and_replay(spark, scratch_dir):
     replayed = counts(ingest_all_topics(spark, src, wh, checkpoints=fresh))
     assert replayed == {k: (2 * r, 2 * j) for k, (r, j) in after.items()}
     t = tables(spark, wh)
-    assert rows(reports.total_revenue(t.order_items).collect()) == [(431400,)]
+    assert rows(reports.total_revenue(t.order_items).collect()) == [(2 * 569,)]
 
 
 def test_foreign_checkpoint_is_refused(spark, scratch_dir):
@@ -136,16 +137,16 @@ def test_item_before_its_order(spark, scratch_dir):
     src = RecordArchive(archive)
     wh = Warehouse(f"{scratch_dir}/wh")
     write_records(spark, archive, "customers", as_payloads(C_ROWS, CUSTOMERS.names))
-    write_records(spark, archive, "order_items", as_payloads([(9, 7, 101, 1, 100)], ORDER_ITEMS.names))
+    write_records(spark, archive, "order_items", as_payloads([(9, 7, 701, 1, 100)], ORDER_ITEMS.names))
     ingest_all_topics(spark, src, wh)
     t = tables(spark, wh)
     assert rows(reports.total_revenue(t.order_items).collect()) == [(100,)]
     assert reports.revenue_by_customer(t.orders, t.customers, t.order_items).count() == 0
-    write_records(spark, archive, "orders", as_payloads([(7, 2, "2026-03-18T11:00:00")], ORDERS.names))
+    write_records(spark, archive, "orders", as_payloads([(7, 32, "2026-03-18T11:00:00")], ORDERS.names))
     ingest_all_topics(spark, src, wh)
     t = tables(spark, wh)
     assert rows(reports.revenue_by_customer(t.orders, t.customers, t.order_items).collect()) == [
-        ("Ben", "Pune", 1, 100)]
+        ("Tomás Vega", "Girona", 1, 100)]
 
 
 def test_maintained_results_match_batch(spark, scratch_dir):
@@ -165,7 +166,7 @@ def test_maintained_results_match_batch(spark, scratch_dir):
     q, tot = live.running_total_revenue_stream(spark, src, f"{scratch_dir}/tot", f"{scratch_dir}/ck-tot",
                                                available_now=True)
     q.awaitTermination()
-    assert rows(live.read_running_total(spark, tot).collect()) == [(215700 + 100000, 7)]
+    assert rows(live.read_running_total(spark, tot).collect()) == [(569 + 176, 7)]
 
 
 def test_join_and_dedup_streams(spark, scratch_dir):
@@ -182,7 +183,7 @@ def test_join_and_dedup_streams(spark, scratch_dir):
     live.dedup_orders_stream(spark, src, f"{scratch_dir}/d", f"{scratch_dir}/ck-d",
                              available_now=True).awaitTermination()
     firsts = live.read_appended(spark, f"{scratch_dir}/d", ORDERS.schema)
-    assert sorted(r.order_id for r in firsts.collect()) == [1, 2]
+    assert sorted(r.order_id for r in firsts.collect()) == [5001, 5002]
 
 
 def test_current_products_keep_the_latest_record(spark, scratch_dir):
@@ -245,6 +246,31 @@ def test_publish_then_ingest_round_trip(spark, scratch_dir):
     for topic, df in frames.items():
         assert wh.read(spark, topic).exceptAll(df).count() == 0
     t = tables(spark, wh)
-    assert rows(reports.top_products(t.order_items, t.products).collect()) == [
-        ("Keyboard", "Accessories", 4, 8000), ("Laptop", "Electronics", 3, 150000),
-        ("Phone", "Electronics", 3, 57000)]
+    assert agrees("top_products", rows(reports.top_products(t.order_items, t.products).collect()), NURSERY)
+
+
+def test_waiting_ignores_other_streams_and_stops_all_on_failure(spark, scratch_dir):
+    from ledgerline.streaming.ingest import await_all
+
+    def start(act):
+        rate = spark.readStream.format("rate").load()
+        return rate.writeStream.foreachBatch(act).start()
+
+    def fail(batch, number):
+        raise ValueError("made to fail")
+
+    start(lambda batch, number: None).stop()  # ended before the wait begins
+    steady, broken = start(lambda batch, number: None), start(fail)
+    with pytest.raises(Exception, match="made to fail"):
+        await_all(spark, [steady, broken], drain=True)
+    assert not steady.isActive
+
+
+def test_names_follow_the_latest_warehouse(spark, scratch_dir):
+    for number in (1, 2):
+        archive = f"{scratch_dir}/archive{number}"
+        write_records(spark, archive, "orders", as_payloads(O_ROWS[:number], ORDERS.names))
+        for topic, names in (("customers", CUSTOMERS), ("products", PRODUCTS), ("order_items", ORDER_ITEMS)):
+            write_records(spark, archive, topic, [])
+        ingest_all_topics(spark, RecordArchive(archive), Warehouse(f"{scratch_dir}/wh{number}"))
+        assert spark.table("db.orders").count() == number
