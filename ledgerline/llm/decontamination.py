@@ -130,8 +130,10 @@ def _matching_windows(word_bits: np.ndarray, sample_bits: np.ndarray, sizes: lis
                     found = samples(words, starts, size)
                     window, table = np.nonzero(samples_in[_bit(found)])
                     at = starts[window]
-                    low = np.maximum(first[rows[at]], at - size - size // 2)
-                    high = np.minimum(first[rows[at] + 1], at + 2 * size + size // 2)
+                    # Windows that start in one stretch of words share the text around that stretch.
+                    stretch = at - (at - first[rows[at]]) % size
+                    low = np.maximum(first[rows[at]], stretch - size - size // 2)
+                    high = np.minimum(first[rows[at] + 1], stretch + 3 * size + size // 2)
                     yield pa.record_batch([
                         pa.array(ids[part.first:part.last][rows[at]]), pa.array(low - first[rows[at]]),
                         pa.array(found[window, table].view(np.int64)),
@@ -196,7 +198,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes = sorted(set(bits[2]) - {0})
     windows = own_columns(docs, "doc_id", "text").mapInArrow(
         _matching_windows(np.packbits(flags[0]), np.packbits(flags[1]), sizes), _WINDOWS)
-    candidates = (windows.join(items, "sample").groupBy("doc_id", "item_id", "first")
+    candidates = (windows.join(items, "sample")
+                  .groupBy("doc_id", "item_id", "first", F.octet_length("around"))
                   .agg(F.max("around").alias("around"), F.first("words").alias("words")))
     return (candidates.mapInArrow(_verified, "doc_id long, item_id long, edits long, end_word long, item_words long")
             .where(F.col("edits") <= F.floor(F.col("item_words") * EDITS))
