@@ -73,7 +73,7 @@ class PieceModel:
         self._sizes = np.array([len(t) for t in texts])
         self._begins = np.cumsum(self._sizes) - self._sizes
         self._texts = np.frombuffer(b"".join(texts), np.uint8)
-        self.cached = SegmentCache(self.encode_words)
+        self.cached = SegmentCache(self.encode_words, most=300_000)
 
     def _fill_slots(self, keys: np.ndarray, merged: np.ndarray) -> None:
         """Put all pairs into a table with open slots, each as near to its own slot as it goes."""

@@ -23,14 +23,15 @@ class SegmentCache:
     little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = CACHE_SEGMENTS):
         self._encode = encode
+        self._most = most
         self._known: dict[str, bytes] = {}
 
     def __call__(self, segments: list[str]) -> list[bytes]:
         known = self._known
         new = [s for s in dict.fromkeys(segments) if s not in known]
-        if len(known) + len(new) > CACHE_SEGMENTS:
+        if len(known) + len(new) > self._most:
             known = self._known = {}
             new = list(dict.fromkeys(segments))
         known.update(zip(new, self._encode(new)))
