@@ -44,18 +44,16 @@ def payload_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
-def json_kind(v: Column, type_name: Column | None = None) -> Column:
+def json_kind(v: Column, literal: Column, type_name: Column | None = None) -> Column:
     """The JSON type of a variant: null, boolean, integer, number, string, array
     or object; SQL NULL when the member is absent.
 
-    Integers that fit 64 bits are stored as integer variants. A literal with a
-    fraction is stored as a decimal, with trailing zeros dropped, so a decimal
-    of scale 0 that still fits 64 bits came from a fraction such as ``5.0``;
-    one that does not fit is an integer literal too large for 64 bits.
-    ``type_name`` may pass a precomputed ``schema_of_variant(v)``.
+    A variant keeps only integers of up to 64 bits as they were written. For any
+    other number, ``literal`` (the same member read as a STRING) tells a wide
+    integer from a fraction; it may be NULL elsewhere. ``type_name`` may pass a
+    precomputed ``schema_of_variant(v)``.
     """
     t = F.schema_of_variant(v) if type_name is None else type_name
-    fits_long = F.try_variant_get(v, "$", "bigint").isNotNull()
     return (F.when(v.isNull(), F.lit(None).cast("string"))
             .when(t == "VOID", F.lit("null"))
             .when(t == "BOOLEAN", F.lit("boolean"))
@@ -63,7 +61,7 @@ def json_kind(v: Column, type_name: Column | None = None) -> Column:
             .when(t == "STRING", F.lit("string"))
             .when(t.startswith("ARRAY"), F.lit("array"))
             .when(t.startswith("OBJECT"), F.lit("object"))
-            .when(t.startswith("DECIMAL") & t.endswith(",0)") & ~fits_long, F.lit("integer"))
+            .when(literal.rlike("^-?[0-9]+$"), F.lit("integer"))
             .otherwise(F.lit("number")))
 
 
@@ -81,9 +79,11 @@ def _low_32_bits(x: Column) -> Column:
     return F.shiftright(F.shiftleft(x, 32), 32).cast("int")
 
 
-def _low_32_bits_decimal(d: Column) -> Column:
-    """The low 32 bits of an integral DECIMAL(38,0), read as a signed INT."""
-    m = F.pmod(d, F.lit(4294967296).cast("decimal(38,0)")).cast("bigint")
+def _low_32_bits_of_digits(digits: Column) -> Column:
+    """The low 32 bits of an integer of any width, read as a signed INT. As 2^32
+    divides 10^32, they depend on the last 32 digits alone."""
+    last = F.regexp_replace(digits, "^(-?)[0-9]*?([0-9]{1,32})$", "$1$2").try_cast("decimal(38,0)")
+    m = F.pmod(last, F.lit(4294967296).cast("decimal(38,0)")).cast("bigint")
     return F.when(m >= 2147483648, m - 4294967296).otherwise(m).cast("int")
 
 
@@ -111,18 +111,18 @@ def number_text_to_int(unsigned: Column) -> Column:
             .otherwise(F.coalesce(_truncate_clamp(as_double), F.lit(0))))
 
 
-def int_from_parts(kind: Column, as_bigint: Column, as_decimal: Column, as_double: Column,
+def int_from_parts(kind: Column, as_bigint: Column, literal: Column,
                    as_boolean: Column, unsigned_text: Column) -> Column:
     """Combine the pieces of a variant member into its INT coercion.
 
-    The pieces are the member read as BIGINT, DECIMAL(38,0), DOUBLE and
-    BOOLEAN, and its string value trimmed and stripped of a leading ``+``.
-    Computing them in an earlier projection keeps each generated method small.
+    The pieces are the member read as BIGINT and BOOLEAN, its literal (needed for
+    numbers that are no 64-bit integers), and its string value trimmed and
+    stripped of a leading ``+``. Computing them in an earlier projection keeps
+    each generated method small.
     """
-    integer = F.coalesce(_low_32_bits(as_bigint), _low_32_bits_decimal(as_decimal), F.lit(0))
     return (F.when(kind.isNull(), F.lit(None).cast("int"))
-            .when(kind == "integer", integer)
-            .when(kind == "number", _truncate_clamp(as_double))
+            .when(kind == "integer", F.coalesce(_low_32_bits(as_bigint), _low_32_bits_of_digits(literal)))
+            .when(kind == "number", _truncate_clamp(literal.try_cast("double")))
             .when(kind == "boolean", F.when(as_boolean, F.lit(1)).otherwise(F.lit(0)))
             .when(kind == "string", number_text_to_int(unsigned_text))
             .otherwise(F.lit(0)))
@@ -133,37 +133,38 @@ def int_parts(v: Column, kind: Column, type_name: Column | None = None) -> dict[
     that use it. ``type_name`` may pass a precomputed ``schema_of_variant(v)``."""
     t = F.schema_of_variant(v) if type_name is None else type_name
     return {
-        "as_bigint": F.when((kind == "integer") & (t == "BIGINT"),
-                            F.try_variant_get(v, "$", "bigint")),
-        "as_decimal": F.when((kind == "integer") & (t != "BIGINT"),
-                             F.try_variant_get(v, "$", "decimal(38,0)")),
-        "as_double": F.when(kind == "number", F.try_variant_get(v, "$", "double")),
+        "as_bigint": F.when(t == "BIGINT", F.try_variant_get(v, "$", "bigint")),
         "as_boolean": F.when(kind == "boolean", F.try_variant_get(v, "$", "boolean")),
         "trimmed_text": F.when(kind == "string", java_trim(F.try_variant_get(v, "$", "string"))),
     }
 
 
-def json_as_int(v: Column, kind: Column | None = None) -> Column:
+def text_from_parts(kind: Column, as_text: Column, literal: Column) -> Column:
+    """Combine a variant member's kind, its value read as STRING and its literal
+    into its STRING coercion."""
+    return (F.when(kind.isNull(), F.lit(None).cast("string"))
+            .when(kind == "null", F.lit("null"))
+            .when(kind == "integer", F.coalesce(literal, as_text))
+            .when(kind.isin("string", "boolean"), as_text)
+            .when(kind == "number", literal.try_cast("double").cast("string"))
+            .otherwise(F.lit("")))
+
+
+def json_as_int(v: Column, literal: Column) -> Column:
     """Coerce a VARIANT member to INT by the rules in the module docstring.
 
-    Returns SQL NULL only when the member is absent. ``kind`` may pass a
-    precomputed :func:`json_kind`. For many fields in one projection, compute
+    ``literal`` is the same member read as a STRING. Returns SQL NULL only when
+    the member is absent. For many fields in one projection, compute
     :func:`int_parts` first and combine them with :func:`int_from_parts`."""
     t = F.schema_of_variant(v)
-    kind = json_kind(v, t) if kind is None else kind
+    kind = json_kind(v, literal, t)
     p = int_parts(v, kind, t)
-    return int_from_parts(kind, p["as_bigint"], p["as_decimal"], p["as_double"],
-                          p["as_boolean"], drop_plus(p["trimmed_text"]))
+    return int_from_parts(kind, p["as_bigint"], literal, p["as_boolean"], drop_plus(p["trimmed_text"]))
 
 
-def json_as_text(v: Column, kind: Column | None = None) -> Column:
+def json_as_text(v: Column, literal: Column) -> Column:
     """Coerce a VARIANT member to STRING by the rules in the module docstring.
 
-    Returns SQL NULL only when the member is absent. ``kind`` may pass a
-    precomputed :func:`json_kind`."""
-    kind = json_kind(v) if kind is None else kind
-    return (F.when(kind.isNull(), F.lit(None).cast("string"))
-            .when(kind == "null", F.lit("null"))
-            .when(kind.isin("string", "integer", "boolean"), F.try_variant_get(v, "$", "string"))
-            .when(kind == "number", F.try_variant_get(v, "$", "double").cast("string"))
-            .otherwise(F.lit("")))
+    ``literal`` is the same member read as a STRING. Returns SQL NULL only when
+    the member is absent."""
+    return text_from_parts(json_kind(v, literal), F.try_variant_get(v, "$", "string"), literal)

@@ -20,11 +20,14 @@ that reads a parsed field.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.jsonvalues import (
-    STRICT_JSON_OPTIONS, drop_plus, int_from_parts, int_parts, json_kind, payload_text)
+    STRICT_JSON_OPTIONS, drop_plus, int_from_parts, int_parts, json_kind, payload_text, text_from_parts)
 from ledgerline.schemas import ENTITIES, Entity
 
 _CORRUPT = "_corrupt_record"
@@ -52,6 +55,8 @@ def classify(records: DataFrame, entities=None, carry: tuple[str, ...] = ()) ->
     ``unknown_topic``. ``carry`` names further input columns to keep. Use
     :func:`accepted` for typed rows.
     """
+    # Objects inside a member's value may repeat a name as well; only a session setting allows it.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     ents = _entities(entities)
     names: list[str] = []
     for e in ents:
@@ -72,11 +77,7 @@ def classify(records: DataFrame, entities=None, carry: tuple[str, ...] = ()) ->
         missing = (F.when(topic == e.topic, lacks) if missing is None
                    else missing.when(topic == e.topic, lacks))
     first_char = F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1)
-    # A top-level array is read with string elements, which keeps objects with
-    # repeated member names inside it valid; other values as a variant.
-    parses_as_any = F.when(first_char == "[",
-                           F.from_json(text, "array<string>", STRICT_JSON_OPTIONS).isNotNull()
-                           ).otherwise(F.from_json(text, "variant", STRICT_JSON_OPTIONS).isNotNull())
+    parses_as_any = F.from_json(text, "variant", STRICT_JSON_OPTIONS).isNotNull()
     reason = (F.when(~topic.isin(*[e.topic for e in ents]) | topic.isNull(), F.lit("unknown_topic"))
               .when(text.isNull() | text.rlike(r"^[ \t\n\r]*$"), F.lit("empty"))
               .when(j[_CORRUPT].isNotNull(),
@@ -91,8 +92,8 @@ def with_typed_fields(df: DataFrame, entity: Entity | str, keep: list[str],
     """Project ``keep`` plus the entity's fields coerced from the parsed
     variants.
 
-    The coercion is built up in small projections (variant type, JSON kind,
-    the member read as each SQL type, then the result), so that every
+    The coercion is built up in small projections (variant type, literals, JSON
+    kind, the member read as each SQL type, then the result), so that every
     generated method stays well under the JVM's size limit and each piece is
     computed once. The typed row leaves through a one-row generator: filters
     that later joins infer (``product_id IS NOT NULL``) then apply to the
@@ -107,40 +108,34 @@ def with_typed_fields(df: DataFrame, entity: Entity | str, keep: list[str],
     def c(prefix, n):
         return F.col(f"_{prefix}_{n}")
 
-    step = df.select(*keep, *[j[n].alias(f"_v_{n}") for n in names])
-    step = step.select(*keep, *[c("v", n) for n in names],
+    step = df.select(*keep, F.col("value_text").alias("_text"), *[j[n].alias(f"_v_{n}") for n in names])
+    step = step.select(*keep, "_text", *[c("v", n) for n in names],
                        *[F.schema_of_variant(c("v", n)).alias(f"_t_{n}") for n in names])
-    step = step.select(*keep, *[c("v", n) for n in names], *[c("t", n) for n in names],
-                       *[json_kind(c("v", n), c("t", n)).alias(f"_k_{n}") for n in names])
-    pieces = []
+    # Few records hold a number that is no 64-bit integer; only those are parsed again.
+    other_number = reduce(or_, [c("t", n).rlike("^(DECIMAL|DOUBLE|FLOAT)") for n in names])
+    literals = F.when(other_number, F.from_json(
+        "_text", ", ".join(f"`{n}` STRING" for n in names), STRICT_JSON_OPTIONS))
+    step = step.select(*keep, *[c(p, n) for p in "vt" for n in names], literals.alias("_literals"))
+    # A number beyond the range of doubles is read as "Infinity", in quotes.
+    step = step.select(*keep, *[c(p, n) for p in "vt" for n in names],
+                       *[F.when(c("t", n).rlike("^(DECIMAL|DOUBLE|FLOAT)"),
+                                F.translate(F.col("_literals")[n], '"', "")).alias(f"_l_{n}") for n in names])
+    step = step.select(*keep, *[c(p, n) for p in "vtl" for n in names],
+                       *[json_kind(c("v", n), c("l", n), c("t", n)).alias(f"_k_{n}") for n in names])
+    pieces = [F.try_variant_get(c("v", n), "$", "string").alias(f"_str_{n}") for n in texts]
     for n in ints:
         for key, col in int_parts(c("v", n), c("k", n), c("t", n)).items():
             pieces.append(col.alias(f"_{key}_{n}"))
-    for n in texts:
-        kind = c("k", n)
-        pieces.append(F.when(kind.isin("string", "integer", "boolean"),
-                             F.try_variant_get(c("v", n), "$", "string")).alias(f"_str_{n}"))
-        pieces.append(F.when(kind == "number", F.try_variant_get(c("v", n), "$", "double")
-                             .cast("string")).alias(f"_num_{n}"))
-    step = step.select(*keep, *[c("k", n) for n in names], *pieces)
-    step = step.select(*keep, *[c("k", n) for n in names],
-                       *[F.col(f"_{k}_{n}") for n in ints
-                         for k in ("as_bigint", "as_decimal", "as_double", "as_boolean")],
+    step = step.select(*keep, *[c(p, n) for p in "kl" for n in names], *pieces)
+    step = step.select(*keep, *[c(p, n) for p in "kl" for n in names],
+                       *[c(p, n) for n in ints for p in ("as_bigint", "as_boolean")],
                        *[drop_plus(c("trimmed_text", n)).alias(f"_unsigned_{n}") for n in ints],
-                       *[c("str", n) for n in texts], *[c("num", n) for n in texts])
+                       *[c("str", n) for n in texts])
     out = []
-    for name, kind in entity.fields:
-        k = c("k", name)
-        if kind == "int":
-            out.append(int_from_parts(k, c("as_bigint", name), c("as_decimal", name),
-                                      c("as_double", name), c("as_boolean", name),
-                                      c("unsigned", name)).alias(name))
-        else:
-            out.append((F.when(k.isNull(), F.lit(None).cast("string"))
-                        .when(k == "null", F.lit("null"))
-                        .when(k.isin("string", "integer", "boolean"), c("str", name))
-                        .when(k == "number", c("num", name))
-                        .otherwise(F.lit(""))).alias(name))
+    for n, kind in entity.fields:
+        value = (int_from_parts(c("k", n), c("as_bigint", n), c("l", n), c("as_boolean", n), c("unsigned", n))
+                 if kind == "int" else text_from_parts(c("k", n), c("str", n), c("l", n)))
+        out.append(value.alias(n))
     typed = step.select(*keep, F.explode(F.array(F.struct(*out))).alias("_row"))
     return typed.select(*keep, *[F.col(f"_row.{n}").alias(n) for n in names])
 
@@ -163,6 +158,13 @@ def rejected(classified: DataFrame) -> DataFrame:
         F.col("value_text").alias("value"), "reason")
 
 
+def judged_rows(classified: DataFrame, entity: Entity | str) -> DataFrame:
+    """One row per record of the entity's topic: its position, ``reason``, and the
+    typed fields if accepted or the payload text as ``value`` if not."""
+    mine = classified.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value_text")))
+    return with_typed_fields(mine, entity, [*_POSITION, "value", "reason"])
+
+
 def decode_topic(records: DataFrame, entity: Entity | str,
                  keep: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:
     """Accepted typed rows of one entity's topic; other topics are skipped."""

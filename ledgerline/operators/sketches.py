@@ -35,11 +35,10 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
 
     The counts are combined map-side per task, so the shuffle carries at most
     one row per key and task, and the total is summed from those counts, so
-    the data is read once; the single-row total is joined on a constant key.
+    the data is read once.
     Counts are exact, which is within any error bound."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows").alias("n")).withColumn("_k", F.lit(1))
-    joined = counts.withColumn("_k", F.lit(1)).join(total, "_k")
-    return (joined.where(F.col("rows") >= F.lit(min_share) * F.col("n"))
+    total = counts.agg(F.sum("rows")).scalar()
+    return (counts.withColumn("n", total).where(F.col("rows") >= F.lit(min_share) * F.col("n"))
             .select(key, F.col("rows").cast("double").alias("rows_estimate"),
                     (F.col("rows") / F.col("n")).alias("share_estimate")))

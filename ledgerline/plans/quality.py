@@ -47,20 +47,12 @@ def duplicate_profile(table: DataFrame, name: str) -> DataFrame:
     cols = table.columns
     id_col = cols[0]
     distinct_rows = table.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    per_id = distinct_rows.groupBy(id_col).agg(F.count(F.lit(1)).alias("versions"))
-    rows = distinct_rows.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    ids = per_id.agg(F.count(F.lit(1)).alias("distinct_ids"),
-                     F.count_if(F.col("versions") >= 2).alias("conflicting_ids"))
-    # Both sides are single-row global aggregates; joining on a constant key
-    # puts them side by side.
-    return (rows.withColumn("_k", F.lit(1)).join(ids.withColumn("_k", F.lit(1)), "_k")
-            .select(F.lit(name).alias("table_name"),
-                     F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-                     F.col("distinct_rows").cast("bigint"),
-                     (F.coalesce(F.col("rows"), F.lit(0)) - F.col("distinct_rows"))
-                     .cast("bigint").alias("copy_rows"),
-                     F.col("distinct_ids").cast("bigint"),
-                     F.col("conflicting_ids").cast("bigint")))
+    per_id = distinct_rows.groupBy(id_col).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("versions"))
+    rows, versions = (F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "versions"))
+    return per_id.agg(rows.alias("rows"), versions.alias("distinct_rows"), (rows - versions).alias("copy_rows"),
+                      F.count(F.lit(1)).alias("distinct_ids"),
+                      F.count_if(F.col("versions") >= 2).alias("conflicting_ids")).select(
+        F.lit(name).alias("table_name"), "*")
 
 
 def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:

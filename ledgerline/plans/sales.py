@@ -133,9 +133,7 @@ def top_customers_per_city(orders: DataFrame, customers: DataFrame,
 def category_revenue_share(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's share of the revenue of all categories."""
     by_cat = revenue_by_category(items, products, sort=False)
-    total = by_cat.agg(F.sum("revenue").alias("_total")).withColumn("_k", F.lit(1))
-    # The total is a single-row aggregate; a constant key joins it to each row.
-    joined = by_cat.withColumn("_k", F.lit(1)).join(total, "_k")
+    joined = by_cat.withColumn("_total", by_cat.agg(F.sum("revenue")).scalar())
     share = F.when(F.col("_total") == 0, F.lit(None).cast("double")).otherwise(
         F.col("revenue").cast("double") / F.col("_total"))
     return joined.select("category", "revenue", share.alias("share"))

@@ -78,11 +78,13 @@ def _kafka_columns(df: DataFrame) -> DataFrame:
 class RecordArchive:
     """Parquet files of retained records under ``path``: a folder, or a glob
     (a stream reads a single file only through a glob) with ``base_path``
-    naming the folder the glob is in. ``max_files_per_trigger`` bounds a
-    micro-batch."""
+    naming the folder the glob is in. A micro-batch takes new files of up to
+    ``max_bytes_per_trigger`` bytes together, or ``max_files_per_trigger`` files
+    if that is given."""
     path: str
     base_path: str | None = None
     max_files_per_trigger: int | None = None
+    max_bytes_per_trigger: int = 256 << 30
 
     def read_stream(self, spark: SparkSession, topic: str,
                     starting_offsets: str = "earliest") -> DataFrame:
@@ -93,6 +95,8 @@ class RecordArchive:
             reader = reader.option("basePath", self.base_path)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
+        else:
+            reader = reader.option("maxBytesPerTrigger", str(self.max_bytes_per_trigger))
         return reader.parquet(self.path).where(F.col("topic") == topic)
 
     def read_batch(self, spark: SparkSession, topic: str | None = None) -> DataFrame:

@@ -187,17 +187,21 @@ def watermarked_minute_counts_stream(spark: SparkSession, folder: str) -> DataFr
 def _latest(spark: SparkSession, folder: str, entity) -> DataFrame:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     root = scratch(spark, f"current-{entity.topic}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS db LOCATION '{root}/db'")
     q, result = live.latest_master_stream(spark, topic_archive(folder), entity, f"{root}/result",
-                                          f"{root}/checkpoint", available_now=True)
+                                          f"{root}/checkpoint", available_now=True,
+                                          table=f"db.{entity.table}_current")
     _drain(q)
     return live.read_current(spark, result, entity)
 
 
 def latest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest record of each product, kept in the table db.products_current."""
     return _latest(spark, folder, PRODUCTS)
 
 
 def latest_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest record of each customer, kept in the table db.customers_current."""
     return _latest(spark, folder, CUSTOMERS)
 
 

@@ -55,9 +55,13 @@ def upsert_updates(result: VersionedTable, keys: list[str]):
     keys included) by the batch's rows, which carry absolute values."""
     def merge(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        current = result.read(spark, before=batch_id)
-        kept = current.join(updates, _null_safe_keys(current, updates, keys), "left_anti")
-        result.write(spark, kept.unionByName(updates.select(*current.columns)), batch_id)
+        updates = updates.persist()  # read twice, but the state must be updated once
+        try:
+            current = result.read(spark, before=batch_id)
+            kept = current.join(updates, _null_safe_keys(current, updates, keys), "left_anti")
+            result.write(spark, kept.unionByName(updates.select(*current.columns)), batch_id)
+        finally:
+            updates.unpersist()
     return merge
 
 
@@ -142,6 +146,8 @@ ENRICHED_ITEMS = T.StructType(
     [T.StructField(n, T.IntegerType()) for n in ORDER_ITEMS.names]
     + [T.StructField("product_name", T.StringType()), T.StructField("category", T.StringType())])
 
+ZERO_ID_PARTS = 32
+
 ORDER_ITEM_PAIRS = T.StructType(
     [T.StructField("order_id", T.IntegerType()), T.StructField("customer_id", T.IntegerType()),
      T.StructField("order_date", T.StringType())]
@@ -201,10 +207,17 @@ def join_orders_items_stream(spark: SparkSession, source, path: str, checkpoint:
                              trigger_seconds: int = 10) -> StreamingQuery:
     """Append every pair of a streamed order and a streamed item with the same
     order id, whichever arrives first; neither side is ever forgotten, so no
-    pair is lost for arriving late."""
-    orders = decoded_stream(spark, source, ORDERS)
-    items = decoded_stream(spark, source, ORDER_ITEMS).withColumnRenamed("order_id", "item_order_id")
-    joined = orders.join(items, orders["order_id"] == items["item_order_id"], "inner").select(
+    pair is lost for arriving late.
+
+    Unreadable ids all become 0. The items of that id are dealt out over
+    ``ZERO_ID_PARTS`` parts, and its orders are copied to each of them."""
+    orders = decoded_stream(spark, source, ORDERS).withColumn("part", F.explode(
+        F.when(F.col("order_id") == 0, F.sequence(F.lit(0), F.lit(ZERO_ID_PARTS - 1))).otherwise(F.array(F.lit(0)))))
+    items = (decoded_stream(spark, source, ORDER_ITEMS).withColumnRenamed("order_id", "item_order_id")
+             .withColumn("item_part", F.when(F.col("item_order_id") == 0, F.pmod(
+                 F.hash("order_item_id", "product_id", "quantity", "price"), F.lit(ZERO_ID_PARTS))).otherwise(0)))
+    joined = orders.join(items, (orders["order_id"] == items["item_order_id"])
+                         & (orders["part"] == items["item_part"]), "inner").select(
         "order_id", "customer_id", "order_date", "order_item_id", "product_id", "quantity", "price")
     return _append(spark, joined, path, checkpoint, available_now, trigger_seconds)
 
@@ -227,10 +240,11 @@ def watermarked_minute_counts_stream(spark: SparkSession, source, path: str, che
     return _append(spark, counts, path, checkpoint, available_now, trigger_seconds)
 
 
-def upsert_latest(result: VersionedTable, key: str, values: list[str]):
+def upsert_latest(result: VersionedTable, key: str, values: list[str], table: str | None = None):
     """foreachBatch function merging a batch of master-data records into the
     current table: per key the latest record wins (kafka_ts, then partition,
-    then offset), so older and already-seen records change nothing."""
+    then offset), so older and already-seen records change nothing. The catalog
+    name ``table``, if given, then stands for the merged content."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         current = result.read(spark, before=batch_id).withColumnRenamed("updated_ts", "kafka_ts")
@@ -239,6 +253,8 @@ def upsert_latest(result: VersionedTable, key: str, values: list[str]):
         merged = latest_by_key(current.unionByName(fresh), key,
                                values + ["kafka_partition", "kafka_offset"])
         result.write(spark, merged.select(*result.schema.names), batch_id)
+        if table:
+            result.publish(spark, table, batch_id)
     return merge
 
 
@@ -253,9 +269,10 @@ def _current_schema(entity: Entity, key: str) -> T.StructType:
 
 def latest_master_stream(spark: SparkSession, source, entity: Entity, result_root: str,
                          checkpoint: str, available_now: bool = False,
-                         trigger_seconds: int = 10):
+                         trigger_seconds: int = 10, table: str | None = None):
     """Keep one current row per id of a master-data topic (customers or
-    products), merged from every micro-batch."""
+    products), merged from every micro-batch, also under the catalog name
+    ``table`` if given."""
     key = entity.names[0]
     values = entity.names[1:]
     rows = decoded_stream(spark, source, entity, _POSITION)
@@ -263,7 +280,7 @@ def latest_master_stream(spark: SparkSession, source, entity: Entity, result_roo
     guard = LandedTable(result.root, result.schema)
     _, state = bind_checkpoint(spark, checkpoint, [guard])
     writer = (rows.writeStream.option("checkpointLocation", state)
-              .foreachBatch(upsert_latest(result, key, values)))
+              .foreachBatch(upsert_latest(result, key, values, table)))
     return _start(writer, available_now, trigger_seconds), result
 
 

@@ -114,6 +114,16 @@ class VersionedTable:
         self.write(spark, df, version)
         return version
 
+    def publish(self, spark: SparkSession, name: str, version: int) -> None:
+        """Let the catalog table ``name`` stand for ``version``, whatever it stood for before."""
+        location = f"{self.root}/v={version:012d}"
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        else:
+            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+            spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+
     def write(self, spark: SparkSession, df: DataFrame, version: int, keep: int = 2) -> None:
         """Write ``version``; versions this writer made earlier in the same
         process are removed beyond the newest ``keep``."""

@@ -43,6 +43,11 @@ CASES = [
      (1900168395, 5, "1.0E7")),
     ('{"order_id":1e400,"customer_id":"Infinity","order_date":123456789012345678901234567890}',
      (2147483647, 2147483647, "123456789012345678901234567890")),
+    ('{"order_id":123456789012345678901234567890123456789012345,"customer_id":-99999999999999999999999,'
+     '"order_date":123456789012345678901234567890123456789012345}',
+     (-236789895, 159383553, "123456789012345678901234567890123456789012345")),
+    ('{"order_id":12345678901234567890.0,"customer_id":-0.0,"order_date":-0.0}', (2147483647, 0, "-0.0")),
+    ('{"order_id":3,"customer_id":{"a":1,"a":2},"order_date":[{"a":{"b":1,"b":2}}]}', (3, 0, "")),
 ]
 
 

@@ -195,11 +195,24 @@ def test_current_products_keep_the_latest_record(spark, scratch_dir):
     write_records(spark, archive, "products", first)
     write_records(spark, archive, "products", later, 2, ts=datetime.datetime(2026, 3, 19))
     write_records(spark, archive, "products", [first[0]], 3, ts=datetime.datetime(2026, 3, 17))
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS db LOCATION '{scratch_dir}/db'")
     q, res = live.latest_master_stream(spark, src, PRODUCTS, f"{scratch_dir}/cur", f"{scratch_dir}/ck",
-                                       available_now=True)
+                                       available_now=True, table="db.products_current")
     q.awaitTermination()
     got = {r.product_id: r.price for r in live.read_current(spark, res, PRODUCTS).collect()}
     assert got == {1: 12, 2: 20}
+    assert {r.product_id: r.price for r in spark.table("db.products_current").collect()} == got
+
+
+def test_an_archive_drains_in_batches_of_bounded_size(spark, scratch_dir):
+    archive = f"{scratch_dir}/topics"
+    for number in range(3):
+        write_records(spark, archive, "orders", as_payloads(O_ROWS, ORDERS.names), number)
+    wh = Warehouse(f"{scratch_dir}/wh")
+    q = start_topic_ingest(spark, RecordArchive(archive, max_bytes_per_trigger=1), "orders", wh, available_now=True)
+    q.awaitTermination()
+    assert q.lastProgress.batchId >= 2
+    assert wh.read(spark, "orders").count() == 3 * len(O_ROWS)
 
 
 def test_continuous_trigger_commits_and_stops(spark, scratch_dir):
