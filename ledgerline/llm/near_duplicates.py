@@ -39,6 +39,7 @@ from ledgerline.session import work_root
 BANDS, ROWS = 28, 6
 HASHES = BANDS * ROWS
 BATCH = 28                # signature entries compared at a time
+PAIRS = 200_000           # pairs of texts compared at a time, 50 MB of signature entries
 MISS = 1e-6               # posterior probability below which a pair is dropped
 BLOCK_SHINGLES = 2_000_000  # 16 MB of shingle hashes per block
 
@@ -107,23 +108,6 @@ def least_matches(threshold: float, miss: float = MISS) -> np.ndarray:
     return out
 
 
-class _Forest:
-    """Sets of texts that are known to be linked."""
-
-    def __init__(self, size: int):
-        self.up = list(range(size))
-
-    def root(self, i: int) -> int:
-        while self.up[i] != i:
-            self.up[i] = self.up[self.up[i]]
-            i = self.up[i]
-        return i
-
-    def join(self, i: int, j: int) -> None:
-        i, j = self.root(i), self.root(j)
-        self.up[max(i, j)] = min(i, j)
-
-
 def confirmed_groups(sets: list[np.ndarray], minima: np.ndarray, percent: int,
                      side: np.ndarray | None = None) -> list[int]:
     """For each set the first one of its group, where sets of enough similarity are linked.
@@ -132,17 +116,20 @@ def confirmed_groups(sets: list[np.ndarray], minima: np.ndarray, percent: int,
     different sides are compared.
     """
     n = len(sets)
-    forest = _Forest(n)
+    group = np.arange(n)
     least = least_matches(percent / 100)
     sizes = np.array([len(s) for s in sets])
-    left, right, alike = [], [], []
-    for first in range(0, n, 256):
-        rows = np.arange(first, min(first + 256, n))
+    step = max(1, PAIRS // max(n, 1))
+    for first in range(0, n, step):
+        rows = np.arange(first, min(first + step, n))
         later = np.arange(first + 1, n)
+        if (group[rows] == group[first]).all():
+            later = later[group[later] != group[first]]
         small, large = np.minimum.outer(sizes[rows], sizes[later]), np.maximum.outer(sizes[rows], sizes[later])
-        open_ = (later[None, :] > rows[:, None]) & (100 * small >= percent * large)
+        open_ = ((later > rows[:, None]) & (100 * small >= percent * large)
+                 & (group[later] != group[rows][:, None]))
         if side is not None:
-            open_ &= side[rows][:, None] != side[later][None, :]
+            open_ &= side[rows][:, None] != side[later]
         i, j = np.nonzero(open_)
         i, j = rows[i], later[j]
         same = np.zeros(len(i), np.int64)
@@ -152,17 +139,15 @@ def confirmed_groups(sets: list[np.ndarray], minima: np.ndarray, percent: int,
             i, j, same = i[stay], j[stay], same[stay]
             if not len(i):
                 break
-        left.append(i), right.append(j), alike.append(same)
-    left, right, alike = map(np.concatenate, (left, right, alike))
-    for at in np.argsort(-alike, kind="stable"):
-        i, j = int(left[at]), int(right[at])
-        if forest.root(i) != forest.root(j):
-            both = np.concatenate([sets[i], sets[j]])
-            both.sort()
-            shared = int((both[1:] == both[:-1]).sum())
-            if 100 * shared >= percent * (len(both) - shared):
-                forest.join(i, j)
-    return [forest.root(i) for i in range(n)]
+        for at in np.argsort(-same, kind="stable"):
+            old, new = group[i[at]], group[j[at]]
+            if old != new:
+                both = np.concatenate([sets[i[at]], sets[j[at]]])
+                both.sort()
+                shared = int((both[1:] == both[:-1]).sum())
+                if 100 * shared >= percent * (len(both) - shared):
+                    group[group == max(old, new)] = min(old, new)
+    return group.tolist()
 
 
 def _cluster_links(percent: int):
