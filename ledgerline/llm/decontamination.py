@@ -16,7 +16,7 @@ windows that can't match; equality is decided by a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +78,11 @@ def _segment_of(words: int) -> int:
     return next((s for s in SEGMENTS if s <= words), 0)
 
 
+def _longest(lengths: Iterable[int]) -> dict[int, int]:
+    """The greatest length for each segment size."""
+    return {_segment_of(n): n for n in sorted(lengths)}
+
+
 def _item_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, found, texts = [], [], []
@@ -98,20 +103,21 @@ def _item_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _item_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bits of all words (kind 0) and samples (kind 1), and the segments' sizes (kind 2)."""
+    """Bits of all words (kind 0) and samples (kind 1), and the longest items' numbers of words (kind 2)."""
     for batch in batches:
         kinds, values = [], []
         words = [np.frombuffer(w, np.uint64) for w in batch.column("words").to_pylist()]
         for kind, some in ((0, _bit(np.concatenate(words)) if words else []),
                            (1, _bit(batch.column("sample").to_numpy().view(np.uint64))),
-                           (2, np.array([_segment_of(len(w)) for w in words], np.int64))):
+                           (2, np.array(list(_longest(map(len, words)).values()), np.int64))):
             some = np.unique(some).astype(np.int64)
             kinds.append(np.full(len(some), kind, np.int32)), values.append(some)
         yield pa.record_batch([pa.array(np.concatenate(kinds)), pa.array(np.concatenate(values))],
                               names=["kind", "value"])
 
 
-def _matching_windows(word_bits: np.ndarray, sample_bits: np.ndarray, sizes: list[int]):
+def _matching_windows(word_bits: np.ndarray, sample_bits: np.ndarray, longest: dict[int, int]):
+    """Windows for each segment size, of which ``longest`` has the number of words of the longest item."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_in, samples_in = (np.unpackbits(b).view(bool) for b in (word_bits, sample_bits))
         for batch in batches:
@@ -120,10 +126,10 @@ def _matching_windows(word_bits: np.ndarray, sample_bits: np.ndarray, sizes: lis
                 words, first = _word_hashes(part)
                 rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
                 known = np.append(0, np.cumsum(words_in[_bit(words)]))
-                for size in sizes:
+                for size, most in longest.items():
                     starts = np.arange(max(0, len(words) - size + 1))
-                    # Each edit takes away one word of the segment at most.
-                    enough = known[size:][:len(starts)] - known[:len(starts)] >= size - int(EDITS * size)
+                    # Each edit of the item takes away one word at most, and all may fall into the segment.
+                    enough = known[size:][:len(starts)] - known[:len(starts)] >= size - int(EDITS * most)
                     starts = starts[enough & (starts + size <= first[rows[:len(starts)] + 1])]
                     if not len(starts):
                         continue
@@ -189,15 +195,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = (own_columns(benchmark, "item_id", "text").where("item_id is not null").distinct()
              .mapInArrow(_item_samples, _ITEMS))
     bits = {0: [], 1: [], 2: []}
-    # At most two full bitmaps and four sizes, however many items there are.
+    # At most two full bitmaps and a few lengths, however many items there are.
     for row in items.mapInArrow(_item_bits, "kind int, value long").distinct().collect():
         bits[row.kind].append(row.value)
     flags = np.zeros((2, 1 << BITS), bool)
     for kind in (0, 1):
         flags[kind, bits[kind]] = True
-    sizes = sorted(set(bits[2]) - {0})
     windows = own_columns(docs, "doc_id", "text").mapInArrow(
-        _matching_windows(np.packbits(flags[0]), np.packbits(flags[1]), sizes), _WINDOWS)
+        _matching_windows(np.packbits(flags[0]), np.packbits(flags[1]), _longest(bits[2])), _WINDOWS)
     candidates = (windows.join(items, "sample")
                   .groupBy("doc_id", "item_id", "first", F.octet_length("around"))
                   .agg(F.max("around").alias("around"), F.first("words").alias("words")))

@@ -125,6 +125,24 @@ def test_leaks_are_found_with_edits(spark):
     assert {(r.doc_id, r.item_id) for r in found} == expected
 
 
+def test_leaks_are_found_with_a_fifth_of_the_words_unknown(spark):
+    rng = random.Random(8)
+    items, docs = [], []
+    for item, n in enumerate((15, 24, 40, 59)):
+        text = prose(rng, n)
+        items.append((item, text))
+        edits = n // 5
+        middle = range((n - edits) // 2, (n + edits) // 2)
+        for places in (middle, *(rng.sample(range(n), edits) for _ in range(4))):
+            words = text.split()
+            for at in places:
+                words[at] = f"unknown{at}"
+            docs.append((10 * item + len(docs) % 5, f"{'before ' * 40}{' '.join(words)}{' after' * 40}"))
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                            spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(i, i // 10, len(items[i // 10][1].split()) // 5) for i, _ in docs}
+
+
 def test_disguised_words_count_and_excused_ones_do_not():
     lexicon = Lexicon({"moron": 5.0, "trash": 4.0})
     found = lexicon.automaton()
