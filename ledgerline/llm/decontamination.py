@@ -1,7 +1,7 @@
 """Benchmark items that leaked into documents, found by edit distance on words.
 
-1. An item's first and last words form two segments of a fixed size (8, 16, 32 or
-   64 words, over half of the item). Every run of as many words in a document is a window.
+1. An item is covered by segments of a fixed size: 8, 16, 32 or 64 words, the largest
+   that fits. Every run of as many words in a document is a window.
 2. The CGK embedding walks over a window with random steps of 0 or 1 word, which
    maps a small edit distance to a small Hamming distance.
 3. Locality-sensitive hashing samples positions of the embedded strings, in
@@ -32,6 +32,7 @@ EMBEDDINGS = 8    # random walks
 SAMPLES = 3       # tables for each walk
 POSITIONS = 4     # sampled for each table
 BITS = 22         # of a bitmap's size
+BATCH_BYTES = 1 << 24  # of words that a task hands on at a time
 
 _WINDOWS = "doc_id long, first long, sample long, around binary"
 _ITEMS = "item_id long, sample long, words binary"
@@ -85,21 +86,23 @@ def _longest(lengths: Iterable[int]) -> dict[int, int]:
 
 def _item_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, found, texts = [], [], []
         for part in text_slices(batch.column("text")):
             words, first = _word_hashes(part)
+            ids, found, texts, held = [], [], [], 0
             for row in range(part.last - part.first):
                 own = words[first[row]:first[row + 1]]
                 size = _segment_of(len(own))
                 if size:
-                    both = samples(own, np.array([0, len(own) - size]), size).ravel()
-                    ids += [batch.column("item_id")[part.first + row].as_py()] * len(both)
-                    found.append(both)
-                    texts += [own.tobytes()] * len(both)
-        yield pa.record_batch([
-            pa.array(ids, pa.int64()),
-            pa.array(np.concatenate(found).view(np.int64) if found else [], pa.int64()),
-            pa.array(texts, pa.binary())], names=["item_id", "sample", "words"])
+                    starts = np.append(np.arange(0, len(own) - size, size), len(own) - size)
+                    of_all = samples(own, starts, size).ravel()
+                    ids += [batch.column("item_id")[part.first + row].as_py()] * len(of_all)
+                    found.append(of_all)
+                    texts += [own.tobytes()] * len(of_all)
+                    held += own.nbytes * len(of_all)
+                if found and (held >= BATCH_BYTES or row == part.last - part.first - 1):
+                    yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(np.concatenate(found).view(np.int64)),
+                                           pa.array(texts, pa.binary())], names=["item_id", "sample", "words"])
+                    ids, found, texts, held = [], [], [], 0
 
 
 def _item_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +132,9 @@ def _matching_windows(word_bits: np.ndarray, sample_bits: np.ndarray, longest: d
                 for size, most in longest.items():
                     starts = np.arange(max(0, len(words) - size + 1))
                     # Each edit of the item takes away one word at most, and all may fall into the segment.
-                    enough = known[size:][:len(starts)] - known[:len(starts)] >= size - int(EDITS * most)
+                    # Of the segments of an item twice as long or longer, one has fewer edits than that.
+                    unknown = int(EDITS * min(most, 2 * size - 1))
+                    enough = known[size:][:len(starts)] - known[:len(starts)] >= size - unknown
                     starts = starts[enough & (starts + size <= first[rows[:len(starts)] + 1])]
                     if not len(starts):
                         continue
@@ -138,13 +143,20 @@ def _matching_windows(word_bits: np.ndarray, sample_bits: np.ndarray, longest: d
                     at = starts[window]
                     # Windows that start in one stretch of words share the text around that stretch.
                     stretch = at - (at - first[rows[at]]) % size
-                    low = np.maximum(first[rows[at]], stretch - size - size // 2)
-                    high = np.minimum(first[rows[at] + 1], stretch + 3 * size + size // 2)
-                    yield pa.record_batch([
-                        pa.array(ids[part.first:part.last][rows[at]]), pa.array(low - first[rows[at]]),
-                        pa.array(found[window, table].view(np.int64)),
-                        pa.array([words[s:e].tobytes() for s, e in zip(low.tolist(), high.tolist())], pa.binary()),
-                    ], names=["doc_id", "first", "sample", "around"])
+                    # It holds any copy of the longest item, whichever of its segments the window is.
+                    edits = int(EDITS * most)
+                    low = np.maximum(first[rows[at]], stretch - (most - size) - edits)
+                    high = np.minimum(first[rows[at] + 1], stretch + size + most + edits)
+                    step = max(1, BATCH_BYTES // (8 * 2 * (most + edits)))
+                    for k in range(0, len(at), step):
+                        some = slice(k, k + step)
+                        yield pa.record_batch([
+                            pa.array(ids[part.first:part.last][rows[at[some]]]),
+                            pa.array(low[some] - first[rows[at[some]]]),
+                            pa.array(found[window[some], table[some]].view(np.int64)),
+                            pa.array([words[s:e].tobytes() for s, e in zip(low[some].tolist(), high[some].tolist())],
+                                     pa.binary()),
+                        ], names=["doc_id", "first", "sample", "around"])
     return windows
 
 

@@ -143,6 +143,16 @@ def test_leaks_are_found_with_a_fifth_of_the_words_unknown(spark):
     assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(i, i // 10, len(items[i // 10][1].split()) // 5) for i, _ in docs}
 
 
+def test_leaks_of_long_items_are_found_wherever_they_start(spark):
+    rng = random.Random(9)
+    item = prose(rng, 400).split()
+    ends = [f"unknown{k}" if k < 40 or k >= 360 else word for k, word in enumerate(item)]
+    docs = [(k, " ".join(["before"] * (50 + 13 * k) + copy + ["after"] * 500)) for k, copy in enumerate([item] * 5 + [ends])]
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                            spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.edits) for r in found} == {(0, 0), (1, 0), (2, 0), (3, 0), (4, 0), (5, 80)}
+
+
 def test_disguised_words_count_and_excused_ones_do_not():
     lexicon = Lexicon({"moron": 5.0, "trash": 4.0})
     found = lexicon.automaton()
