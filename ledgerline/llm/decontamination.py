@@ -10,8 +10,8 @@
 4. For each candidate, the edit distance between the whole item and the best
    matching words around the window decides.
 
-Two bitmaps of fixed size, over the items' words and samples, let tasks leave out
-windows that can't match; equality is decided by a join.
+Three bitmaps of fixed size, over the items' words, runs of three words and samples,
+let tasks leave out windows that can't match; equality is decided by a join.
 """
 
 from __future__ import annotations
@@ -75,6 +75,16 @@ def _bit(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(64 - BITS)).astype(np.int64)
 
 
+def _runs(words: np.ndarray) -> np.ndarray:
+    """Hashes of every three successive words."""
+    return mix(mix(words[:-2] * np.uint64(3) + words[1:-1]) * np.uint64(3) + words[2:])
+
+
+def _least_runs(size: int) -> int:
+    """How many of its runs of three words a copy keeps at least, as each edit breaks three at most."""
+    return min(n - 2 - 3 * int(EDITS * n) for n in range(size, 2 * size))
+
+
 def _segment_of(words: int) -> int:
     return next((s for s in SEGMENTS if s <= words), 0)
 
@@ -106,29 +116,32 @@ def _item_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _item_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bits of all words (kind 0) and samples (kind 1), and the longest items' numbers of words (kind 2)."""
+    """Bits of all words (kind 0), samples (1) and runs (2), and the longest items' numbers of words (3)."""
     for batch in batches:
         kinds, values = [], []
         words = [np.frombuffer(w, np.uint64) for w in batch.column("words").to_pylist()]
-        for kind, some in ((0, _bit(np.concatenate(words)) if words else []),
+        joined = np.concatenate(words) if words else np.empty(0, np.uint64)
+        for kind, some in ((0, _bit(joined)),
                            (1, _bit(batch.column("sample").to_numpy().view(np.uint64))),
-                           (2, np.array(list(_longest(map(len, words)).values()), np.int64))):
+                           (2, _bit(_runs(joined))),
+                           (3, np.array(list(_longest(map(len, words)).values()), np.int64))):
             some = np.unique(some).astype(np.int64)
             kinds.append(np.full(len(some), kind, np.int32)), values.append(some)
         yield pa.record_batch([pa.array(np.concatenate(kinds)), pa.array(np.concatenate(values))],
                               names=["kind", "value"])
 
 
-def _matching_windows(word_bits: np.ndarray, sample_bits: np.ndarray, longest: dict[int, int]):
+def _matching_windows(bits: np.ndarray, longest: dict[int, int]):
     """Windows for each segment size, of which ``longest`` has the number of words of the longest item."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_in, samples_in = (np.unpackbits(b).view(bool) for b in (word_bits, sample_bits))
+        words_in, samples_in, runs_in = (np.unpackbits(b).view(bool) for b in bits)
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for part in text_slices(batch.column("text")):
                 words, first = _word_hashes(part)
                 rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
                 known = np.append(0, np.cumsum(words_in[_bit(words)]))
+                runs = np.append(0, np.cumsum(runs_in[_bit(_runs(words))]))
                 for size, most in longest.items():
                     starts = np.arange(max(0, len(words) - size + 1))
                     # Each edit of the item takes away one word at most, and all may fall into the segment.
@@ -136,6 +149,12 @@ def _matching_windows(word_bits: np.ndarray, sample_bits: np.ndarray, longest: d
                     unknown = int(EDITS * min(most, 2 * size - 1))
                     enough = known[size:][:len(starts)] - known[:len(starts)] >= size - unknown
                     starts = starts[enough & (starts + size <= first[rows[:len(starts)] + 1])]
+                    # Any copy of the longest item that has the window as a segment lies between these.
+                    edits = int(EDITS * most)
+                    before, after = most - size + edits, most + edits
+                    low = np.maximum(first[rows[starts]], starts - before)
+                    high = np.minimum(first[rows[starts] + 1], starts + after)
+                    starts = starts[runs[high - 2] - runs[low] >= _least_runs(size)]
                     if not len(starts):
                         continue
                     found = samples(words, starts, size)
@@ -143,11 +162,9 @@ def _matching_windows(word_bits: np.ndarray, sample_bits: np.ndarray, longest: d
                     at = starts[window]
                     # Windows that start in one stretch of words share the text around that stretch.
                     stretch = at - (at - first[rows[at]]) % size
-                    # It holds any copy of the longest item, whichever of its segments the window is.
-                    edits = int(EDITS * most)
-                    low = np.maximum(first[rows[at]], stretch - (most - size) - edits)
-                    high = np.minimum(first[rows[at] + 1], stretch + size + most + edits)
-                    step = max(1, BATCH_BYTES // (8 * 2 * (most + edits)))
+                    low = np.maximum(first[rows[at]], stretch - before)
+                    high = np.minimum(first[rows[at] + 1], stretch + size + after)
+                    step = max(1, BATCH_BYTES // (8 * (before + size + after)))
                     for k in range(0, len(at), step):
                         some = slice(k, k + step)
                         yield pa.record_batch([
@@ -206,15 +223,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = (own_columns(benchmark, "item_id", "text").where("item_id is not null").distinct()
              .mapInArrow(_item_samples, _ITEMS))
-    bits = {0: [], 1: [], 2: []}
-    # At most two full bitmaps and a few lengths, however many items there are.
+    bits = {0: [], 1: [], 2: [], 3: []}
+    # At most three full bitmaps and a few lengths, however many items there are.
     for row in items.mapInArrow(_item_bits, "kind int, value long").distinct().collect():
         bits[row.kind].append(row.value)
-    flags = np.zeros((2, 1 << BITS), bool)
-    for kind in (0, 1):
+    flags = np.zeros((3, 1 << BITS), bool)
+    for kind in range(3):
         flags[kind, bits[kind]] = True
     windows = own_columns(docs, "doc_id", "text").mapInArrow(
-        _matching_windows(np.packbits(flags[0]), np.packbits(flags[1]), _longest(bits[2])), _WINDOWS)
+        _matching_windows(np.packbits(flags, axis=1), _longest(bits[3])), _WINDOWS)
     candidates = (windows.join(items, "sample")
                   .groupBy("doc_id", "item_id", "first", F.octet_length("around"))
                   .agg(F.max("around").alias("around"), F.first("words").alias("words")))
