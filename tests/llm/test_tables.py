@@ -5,6 +5,7 @@ import io
 
 import numpy as np
 
+from ledgerline.llm import neighbours
 from ledgerline.llm.neighbours import nearest_neighbours
 from ledgerline.llm.url_rules import judge_urls
 from ledgerline.llm.warc import read_archives, records_in_range, write_archives
@@ -31,6 +32,23 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert set(found) == set(range(0, 3000, 50)) and hits >= 0.9 * 600
 
 
+def test_neighbours_keep_their_recall_when_most_buckets_are_left_out(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BUCKET", 30)
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((6000, 16))
+    hashes = neighbours.fit_hashing(x, len(x)).projections.shape[1]
+    assert 3 ** hashes > 10 * neighbours.PROBES
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(df, "vec_id % 60 = 0").collect()}
+    best = set()
+    for q in range(0, 6000, 60):
+        far = ((x - x[q]) ** 2).sum(axis=1)
+        far[q] = np.inf
+        best |= {(q, int(i)) for i in np.argsort(far)[:10]}
+    recall = len(found & best) / len(best)
+    assert recall >= 0.9, recall
+
+
 def test_archives_return_every_page_from_small_ranges(spark):
     long = "é" * 700
     pages = [(k, f"http://a.example/{k}\r\n", long if k % 3 == 0 else "<p>%d</p>" % k, 1) for k in range(40)]
