@@ -16,20 +16,24 @@ def json_members(records: DataFrame) -> DataFrame:
     object is read as a map so that every member name is kept, and repeated
     names are dropped inside the row with array functions, without a shuffle.
     """
-    parsed = records.select(
-        "topic",
-        F.explode(F.array(F.from_json(payload_text("value"), "map<string,variant>",
-                                      STRICT_JSON_OPTIONS))).alias("m"))
-    entries = F.map_entries("m")
-    last_wins = F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
-                               lambda x: x["key"] == e["key"]))
-    members = (parsed.where(F.col("m").isNotNull())
-               .select("topic", F.explode(last_wins).alias("e")))
-    v = F.col("e.value")
-    return members.select("topic", F.col("e.key").alias("field"),
-                          json_kind(v).alias("json_type"))
+    # Objects inside a member's value may repeat a name as well; only a session setting allows it.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    def read(kind: str):
+        return F.map_entries(F.from_json("text", f"map<string,{kind}>", STRICT_JSON_OPTIONS))
+
+    # Explode runs each parser once; members of both readings stand in the same order.
+    parsed = (records.select("topic", F.explode(F.array(payload_text("value"))).alias("text"))
+              .select("topic", "text", F.explode(F.array(read("variant"))).alias("members"))
+              .where(F.col("members").isNotNull()))
+    odd_number = F.exists("members", lambda m: F.schema_of_variant(m["value"]).rlike("^(DECIMAL|DOUBLE|FLOAT)"))
+    parsed = parsed.select("topic", "members",
+                           F.explode(F.array(F.when(odd_number, read("string")))).alias("literals"))
+    members = parsed.select("topic", F.posexplode("members").alias("place", "member"), "literals", F.col("members.key").alias("names"))
+    last = ~F.array_contains(F.slice("names", F.col("place") + 2, F.size("names")), F.col("member.key"))
+    return members.where(last).select(
+        "topic", F.col("member.key").alias("field"),
+        json_kind(F.col("member.value"), F.get("literals", F.col("place"))["value"]).alias("json_type"))
 
 
 def json_field_profile(records: DataFrame) -> DataFrame:

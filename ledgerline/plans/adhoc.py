@@ -15,18 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sources.tables import SalesTables
 
-# An example of the questions analysts ask: revenue per city for lines of at
-# least a given quantity.
+# An example of the questions analysts ask: how prices spread over the sizes of lines.
 EXAMPLE_SQL = """
-SELECT c.city,
-       COUNT(DISTINCT o.order_id) AS orders,
-       SUM(CAST(oi.quantity AS BIGINT) * oi.price) AS revenue
-FROM shop_orders o
-JOIN shop_customers c ON o.customer_id = c.customer_id
-JOIN shop_order_items oi ON o.order_id = oi.order_id
-WHERE oi.quantity >= :min_quantity
-GROUP BY c.city
-ORDER BY revenue DESC NULLS LAST, c.city
+SELECT quantity, COUNT(*) AS lines, COUNT(DISTINCT product_id) AS products,
+       MIN(price) AS lowest_price, MAX(price) AS highest_price
+FROM shop_order_items
+WHERE quantity >= :min_quantity
+GROUP BY quantity
+ORDER BY quantity
 """
 
 

@@ -21,7 +21,7 @@ from ledgerline.sources.publish import publish_to_folder
 from ledgerline.sources.tables import SalesTables, read_landed
 from ledgerline.sources.topics import RecordArchive
 from ledgerline.streaming import live
-from ledgerline.streaming.ingest import Warehouse, ingest_all_topics, start_topic_ingest
+from ledgerline.streaming.ingest import Warehouse, describe_tables, ingest_all_topics, start_topic_ingest
 
 REPORTS = ("total_revenue", "revenue_by_customer", "top_products", "orders_over_time",
            "revenue_by_category", "customer_order_summary")
@@ -72,6 +72,12 @@ def ingest_all(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_all_topics(spark, topic_archive(folder), wh)
 
 
+def describe_landed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the four topics into a new warehouse, then list what can be queried by name."""
+    ingest_all_topics(spark, topic_archive(folder), Warehouse(scratch(spark, "described")))
+    return describe_tables(spark, [e.table for e in ENTITIES.values()])
+
+
 def replay_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """A complete ingest, then a second run from the earliest offset with
     fresh checkpoints appending to the same tables."""

@@ -287,3 +287,26 @@ def test_names_follow_the_latest_warehouse(spark, scratch_dir):
             write_records(spark, archive, topic, [])
         ingest_all_topics(spark, RecordArchive(archive), Warehouse(f"{scratch_dir}/wh{number}"))
         assert spark.table("db.orders").count() == number
+
+
+def test_a_table_read_by_name_shows_what_landed_since(spark, scratch_dir):
+    archive, wh = f"{scratch_dir}/topics", Warehouse(f"{scratch_dir}/wh")
+    wh.register_catalog(spark)
+    assert spark.table("db.orders").count() == 0
+    for offset in (0, 5):
+        write_records(spark, archive, "orders", as_payloads(O_ROWS, ORDERS.names), offset)
+        start_topic_ingest(spark, RecordArchive(archive), "orders", wh, available_now=True).awaitTermination()
+        assert spark.table("db.orders").count() == offset + 5
+        assert spark.sql("SELECT count(*) FROM db.orders").first()[0] == offset + 5
+
+
+def test_landed_tables_are_described_by_name(spark, scratch_dir):
+    from ledgerline.streaming.ingest import describe_tables
+    archive = f"{scratch_dir}/topics"
+    write_records(spark, archive, "orders", as_payloads(O_ROWS, ORDERS.names))
+    ingest_all_topics(spark, RecordArchive(archive), Warehouse(f"{scratch_dir}/wh"))
+    assert rows(describe_tables(spark, ["orders", "products"]).collect()) == [
+        ("orders", 1, "order_id", "int", 5), ("orders", 2, "customer_id", "int", 5),
+        ("orders", 3, "order_date", "string", 5), ("products", 1, "product_id", "int", 0),
+        ("products", 2, "product_name", "string", 0), ("products", 3, "category", "string", 0),
+        ("products", 4, "price", "int", 0)]
