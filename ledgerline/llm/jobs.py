@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import benchmark_leaks
+from ledgerline.llm.lexical_search import search_documents
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.neighbours import nearest_neighbours
 from ledgerline.llm.pieces import encode_pieces
 from ledgerline.llm.quality import document_statistics, fit_discriminant, score_quality
+from ledgerline.llm.quality_rules import judge_quality
 from ledgerline.llm.repeats import remove_repeats
 from ledgerline.llm.token_files import read_token_files, write_token_files
 from ledgerline.llm.toxicity import learn_lexicon, score_toxicity
@@ -104,3 +106,16 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages' URLs are allowed or blocked."""
     return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are kept: those too short or repetitive never, the rest by the vote of the quality rules."""
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return judge_quality(_documents(spark, folder)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"), "probability")
+
+
+def matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), k=10)
