@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import decode
 from ledgerline.operators.profile import json_field_profile as profile_fields
-from ledgerline.plans import approximate, customers, feed, forecast, master, quality, reports, sales
+from ledgerline.plans import (
+    approximate, customers, feed, forecast, master, pricing, quality, recommend, reports, sales)
 from ledgerline.plans.adhoc import EXAMPLE_SQL, run_sql
 from ledgerline.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from ledgerline.session import work_root
@@ -344,3 +345,19 @@ def category_revenue_share_by_day(spark: SparkSession, folder: str) -> DataFrame
     _utc(spark)
     t = read_sales_tables(spark, folder)
     return sales.category_revenue_share_by_day(t.order_items, t.orders, t.products)
+
+
+def price_at_sale_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed lines against the list prices of the moment they were sold."""
+    return pricing.price_at_sale_audit(read_topic_records(spark, folder), read_sales_tables(spark, folder).products)
+
+
+def customer_churn_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers silent for over three times their usual gap between orders."""
+    return customers.customer_churn_flags(read_sales_tables(spark, folder).orders)
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Five products for each customer that it hasn't bought yet."""
+    t = read_sales_tables(spark, folder)
+    return recommend.recommend_products(t.orders, t.order_items, t.products)
