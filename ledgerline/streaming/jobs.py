@@ -21,6 +21,7 @@ from ledgerline.sources.publish import publish_to_folder
 from ledgerline.sources.tables import SalesTables, read_landed
 from ledgerline.sources.topics import RecordArchive
 from ledgerline.streaming import live
+from ledgerline.streaming.bounded import BoundedMinuteCounts, MissingItemsAlerts
 from ledgerline.streaming.ingest import Warehouse, describe_tables, ingest_all_topics, start_topic_ingest
 
 REPORTS = ("total_revenue", "revenue_by_customer", "top_products", "orders_over_time",
@@ -217,3 +218,17 @@ def publish_json_messages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(path).select(F.lit("orders").alias("topic"), "value")
 
 
+def bounded_orders_per_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per minute, of orders that arrive at most ten minutes late."""
+    root = scratch(spark, "bounded-minutes")
+    counts = BoundedMinuteCounts(root)
+    _drain(counts.start(spark, topic_archive(folder), f"{root}/checkpoint", available_now=True))
+    return counts.read(spark)
+
+
+def missing_items_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders without items sent within ten minutes of them."""
+    root = scratch(spark, "missing-items")
+    alerts = MissingItemsAlerts(root)
+    _drain(alerts.start(spark, topic_archive(folder), f"{root}/checkpoint", available_now=True))
+    return alerts.read(spark)

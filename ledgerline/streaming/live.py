@@ -228,11 +228,12 @@ def watermarked_minute_counts_stream(spark: SparkSession, source, path: str, che
     """Final per-minute order counts, each emitted once the event-time
     watermark (the latest order time seen minus ``lateness``) has passed the
     minute. Records later than that are dropped; unreadable times are left out,
-    and so are times over a day past the present, which would close every minute
-    before them."""
-    orders = decoded_stream(spark, source, ORDERS)
+    and so are order times over ``lateness`` after the record was sent, which would
+    close every minute before them. :class:`ledgerline.streaming.bounded.BoundedMinuteCounts`
+    keeps such orders in a table."""
+    orders = decoded_stream(spark, source, ORDERS, ("kafka_ts",))
     timed = (orders.withColumn("order_ts", parse_order_time("order_date"))
-             .where(F.col("order_ts") <= F.current_timestamp() + F.expr("interval 1 day"))
+             .where(F.col("order_ts") <= F.col("kafka_ts") + F.expr(f"interval {lateness}"))
              .withWatermark("order_ts", lateness))
     counts = (timed.groupBy(F.window("order_ts", "1 minute").alias("w"))
               .agg(F.count(F.lit(1)).alias("order_count"))
