@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import decode
 from ledgerline.operators.profile import json_field_profile as profile_fields
 from ledgerline.plans import (
-    approximate, customers, feed, forecast, master, pricing, quality, recommend, reports, sales)
+    approximate, customers, feed, forecast, mart, master, pricing, quality, recommend, reports, sales)
 from ledgerline.plans.adhoc import EXAMPLE_SQL, run_sql
 from ledgerline.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from ledgerline.session import work_root
@@ -361,3 +361,10 @@ def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
     """Five products for each customer that it hasn't bought yet."""
     t = read_sales_tables(spark, folder)
     return recommend.recommend_products(t.orders, t.order_items, t.products)
+
+
+def build_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean sales table; lines without a single order are written beside it."""
+    sold, _ = mart.build_sales_mart(spark, read_sales_tables(spark, folder), read_topic_records(spark, folder),
+                                    f"{work_root(spark)}/sales-mart-{uuid.uuid4().hex}")
+    return sold

@@ -18,11 +18,13 @@ from ledgerline.plans import reports
 from ledgerline.schemas import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from ledgerline.session import work_root
 from ledgerline.sources.publish import publish_to_folder
-from ledgerline.sources.tables import SalesTables, read_landed
+from ledgerline.sources.tables import SalesTables, read_landed, read_sales_tables
 from ledgerline.sources.topics import RecordArchive
 from ledgerline.streaming import live
 from ledgerline.streaming.bounded import BoundedMinuteCounts, MissingItemsAlerts
 from ledgerline.streaming.ingest import Warehouse, describe_tables, ingest_all_topics, start_topic_ingest
+from ledgerline.streaming.migrate import migrate_through_topics
+from ledgerline.streaming.recovery import recover_rejects
 
 REPORTS = ("total_revenue", "revenue_by_customer", "top_products", "orders_over_time",
            "revenue_by_category", "customer_order_summary")
@@ -232,3 +234,16 @@ def missing_items_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     alerts = MissingItemsAlerts(root)
     _drain(alerts.start(spark, topic_archive(folder), f"{root}/checkpoint", available_now=True))
     return alerts.read(spark)
+
+
+def recover_rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the four topics, then land those rejects that a forgiving reader can read."""
+    wh = Warehouse(scratch(spark, "recovery"))
+    ingest_all_topics(spark, topic_archive(folder), wh)
+    return recover_rejects(spark, wh)
+
+
+def migrate_shop(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the four landed tables to an empty warehouse through new topics; counts per table."""
+    root = scratch(spark, "migration")
+    return migrate_through_topics(spark, read_sales_tables(spark, folder), f"{root}/topics", Warehouse(f"{root}/warehouse"))

@@ -54,7 +54,22 @@ class LandedTable:
 
     def write_batch(self, df: DataFrame, run_id: str, batch_id: int) -> None:
         """Write (or rewrite, when a batch is replayed) one micro-batch."""
-        df.write.mode("overwrite").parquet(f"{self.root}/run={run_id}/batch={batch_id:012d}")
+        df.write.mode("overwrite").parquet(self._folder(run_id, batch_id))
+
+    def _folder(self, run_id: str, batch_id: int) -> str:
+        return f"{self.root}/run={run_id}/batch={batch_id:012d}"
+
+    def has_batch(self, spark: SparkSession, run_id: str, batch_id: int) -> bool:
+        """Whether a batch has been written completely."""
+        return fs.exists(spark, f"{self._folder(run_id, batch_id)}/_SUCCESS")
+
+    def batches(self, spark: SparkSession, run_id: str) -> list[int]:
+        """The complete batches of a run, in order."""
+        numbers = [int(n[6:]) for n in fs.list_names(spark, f"{self.root}/run={run_id}") if n.startswith("batch=")]
+        return [n for n in sorted(numbers) if self.has_batch(spark, run_id, n)]
+
+    def read_batch(self, spark: SparkSession, run_id: str, batch_id: int) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self._folder(run_id, batch_id))
 
 
 def bind_checkpoint(spark: SparkSession, checkpoint: str, tables: list[LandedTable]) -> tuple[str, str]:
@@ -169,6 +184,10 @@ class IcebergTable:
         self.create(spark)
         spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('ledgerline.run.{run_id}' = 'true')")
 
+    def has_batch(self, spark: SparkSession, run_id: str, batch_id: int) -> bool:
+        """Always false: :meth:`write_batch` itself passes over what is there."""
+        return False
+
     def write_batch(self, df: DataFrame, run_id: str, batch_id: int) -> None:
         spark = df.sparkSession
         tag = f"{run_id}/{batch_id}"
