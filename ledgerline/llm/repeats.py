@@ -12,10 +12,12 @@ anchor's gram, so that all occurrences of a repeated string meet in one part:
 1. Contexts that are equal as a whole are settled by their hashes: all but those
    of the smallest document are repeats. What is the same within a batch is
    settled before it is shuffled.
-2. A context whose half around the anchor occurs in no other document can't
-   hold a repeat. For the rest, the texts are fetched.
-3. Each part builds an enhanced suffix array over its contexts, of the suffixes
-   that open a repeat. A stack scan of the common prefixes walks the tree of
+2. A repeated string holds the whole half of its context to one side of the anchor
+   or the other. So a context without a half that occurs in another document can't
+   hold a repeat. For the rest, the texts are fetched and dealt out anew, by each
+   such half: a frequent gram is spread over many parts.
+3. Contexts of equal halves are compared, some halves at a time. An enhanced suffix
+   array is built over them, of the suffixes that open a repeat. A stack scan of the common prefixes walks the tree of
    intervals; an interval whose occurrences differ in the byte before them is a
    maximal repeat.
 4. The repeats' spans return to their documents, where they are united.
@@ -37,12 +39,13 @@ from ledgerline.llm.textscan import StringHasher, mix, text_slices
 
 LENGTH = 50
 GRAM = 12
+COMPARED_BYTES = 1 << 19
 
 # Packed rows: spans of documents as int64 ids, int32 starts and sizes, with what
 # the next step needs. Rows with a negative part hold spans that are settled.
 _CONTEXTS = "part int, docs binary, starts binary, sizes binary, keys binary"
 _FINDINGS = "part int, docs binary, starts binary, sizes binary, owners binary"
-_TEXTS = "part int, docs binary, starts binary, sizes binary, text binary"
+_TEXTS = "part int, docs binary, starts binary, sizes binary, halves binary, text binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
 
 _KEYS = np.dtype([("whole", "u8"), ("left", "u4"), ("right", "u4")])
@@ -179,19 +182,18 @@ def _compared(parts: int):
                 rows = table.slice(s, e - s)
                 docs = _unpacked(rows, "docs", np.int64)
                 starts, sizes = _unpacked(rows, "starts", np.int32), _unpacked(rows, "sizes", np.int32)
-                owner = np.full(len(docs), -1, np.int32)
                 if not len(docs):
                     continue
-                if number[s] >= 0:
-                    keys = _unpacked(rows, "keys", _KEYS)
-                    first = _firsts(docs, keys)
-                    rest = np.flatnonzero(first)
-                    wanted = rest[_shared(docs[rest], keys["left"][rest]) | _shared(docs[rest], keys["right"][rest])]
-                    owner[wanted] = number[s]
-                    settled = np.flatnonzero(~first)
-                    keep = np.concatenate([settled, wanted])
-                    docs, starts, sizes, owner = docs[keep], starts[keep], sizes[keep], owner[keep]
-                found.append((docs, starts, sizes, owner))
+                if number[s] < 0:
+                    found.append((docs, starts, sizes, np.full(len(docs), -1)))
+                    continue
+                keys = _unpacked(rows, "keys", _KEYS)
+                first = _firsts(docs, keys)
+                rest = np.flatnonzero(first)
+                found.append((docs[~first], starts[~first], sizes[~first], np.full(len(docs) - len(rest), -1)))
+                for side in ("left", "right"):
+                    some = rest[_shared(docs[rest], keys[side][rest])]
+                    found.append((docs[some], starts[some], sizes[some], keys[side][some].astype(np.int64)))
         if found:
             docs, starts, sizes, owner = map(np.concatenate, zip(*found))
             yield _rows((docs % parts).astype(np.int32),
@@ -209,26 +211,42 @@ def _bytes_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows["doc_id"].to_numpy(), whole[0].offsets, whole[0].data
 
 
+def _pieces(data: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Stretches of ``data``, one after another."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    out = np.empty(int(sizes.sum()), np.uint8)
+    first = 0
+    while first < len(sizes):
+        done = int(ends[first] - sizes[first])
+        last = max(first + 1, int(np.searchsorted(ends, done + COMPARED_BYTES, "right")))
+        some = slice(first, last)
+        at = np.repeat(begins[some] - (ends[some] - sizes[some]), sizes[some])
+        out[done:ends[last - 1]] = data[at + np.arange(done, ends[last - 1])]
+        first = last
+    return out
+
+
 def _fetched(parts: int):
     """Add the texts of contexts that were asked for, and send them to their part."""
     def fetched(key, found: pa.Table, texts: pa.Table) -> pa.Table:
         docs = _unpacked(found, "docs", np.int64)
         starts, sizes = _unpacked(found, "starts", np.int32), _unpacked(found, "sizes", np.int32)
-        owner = _unpacked(found, "owners", np.int32)
-        done = owner < 0
+        half = _unpacked(found, "owners", np.int64)
+        done = half < 0
         some = _united(docs[done], starts[done], sizes[done])
         settled = _rows((-1 - some[0] % parts).astype(np.int32),
-                        dict(docs=some[0], starts=some[1], sizes=some[2], text=np.zeros(len(some[0]), "u1")))
+                        dict(docs=some[0], starts=some[1], sizes=some[2], halves=np.zeros(len(some[0]), "u1"),
+                             text=np.zeros(len(some[0]), "u1")))
+        owner = (half % parts).astype(np.int32)
         order = np.flatnonzero(~done)
         order = order[np.argsort(owner[order], kind="stable")]
         docs, starts, sizes, owner = docs[order], starts[order], sizes[order], owner[order]
         ids, offsets, data = _bytes_of(texts)
         begin = offsets[np.searchsorted(ids, docs)] + starts if len(docs) else np.empty(0, np.int64)
-        ends = np.cumsum(sizes, dtype=np.int64)
-        text = data[np.repeat(begin - (ends - sizes), sizes) + np.arange(int(sizes.sum()))] if len(docs) else b""
-        asked = _rows(owner, dict(docs=docs, starts=starts, sizes=sizes))
-        bounds = np.append(0, ends)[group_bounds(owner)] if len(docs) else np.zeros(1, np.int64)
-        pieces = [bytes(text[s:e]) for s, e in zip(bounds[:-1], bounds[1:])]
+        text = _pieces(data, begin, sizes)
+        asked = _rows(owner, dict(docs=docs, starts=starts, sizes=sizes, halves=half[order].astype(np.uint32)))
+        bounds = np.append(0, np.cumsum(sizes, dtype=np.int64))[group_bounds(owner)]
+        pieces = [text[s:e].tobytes() for s, e in zip(bounds[:-1], bounds[1:])]
         asked = asked.append_column("text", pa.array(pieces, pa.binary()))
         return pa.Table.from_batches([settled, asked])
     return fetched
@@ -305,6 +323,31 @@ def maximal_repeats(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray,
             stack.append((now, first))
 
 
+def _compared_halves(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, halves: np.ndarray, data: np.ndarray,
+                     length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Spans that repeat an earlier document, from contexts that share a half.
+
+    Contexts are taken in groups of whole halves of ``COMPARED_BYTES`` together, so
+    the memory needed depends on the largest half and not on the part.
+    """
+    begins = np.cumsum(sizes, dtype=np.int64) - sizes
+    order = np.argsort(halves, kind="stable")
+    bounds = group_bounds(halves[order])
+    read = np.append(0, np.cumsum(sizes[order], dtype=np.int64))[bounds]
+    first = 0
+    while first < len(bounds) - 1:
+        last = max(first + 1, int(np.searchsorted(read, read[first] + COMPARED_BYTES, "right")) - 1)
+        some = order[bounds[first]:bounds[last]]
+        inner = np.cumsum(sizes[some], dtype=np.int64) - sizes[some]
+        context = np.repeat(np.arange(len(some)), sizes[some])
+        for at, size in maximal_repeats(_pieces(data, begins[some], sizes[some]), sizes[some], docs[some], length):
+            owner = docs[some[context[at]]]
+            at = at[owner > owner.min()]
+            of = context[at]
+            yield docs[some[of]], (starts[some[of]] + at - inner[of]).astype(np.int32), np.full(len(at), size, np.int32)
+        first = last
+
+
 def _repeated(length: int, parts: int):
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "part"):
@@ -315,24 +358,22 @@ def _repeated(length: int, parts: int):
                 docs = _unpacked(rows, "docs", np.int64)
                 starts, sizes = _unpacked(rows, "starts", np.int32), _unpacked(rows, "sizes", np.int32)
                 if number[s] >= 0:
-                    data = _unpacked(rows, "text", np.uint8)
-                    begins = np.cumsum(sizes, dtype=np.int64) - sizes
-                    context = np.repeat(np.arange(len(sizes)), sizes)
-                    found = [(docs[:0], starts[:0], sizes[:0])]
-                    for at, size in maximal_repeats(data, sizes, docs, length):
-                        owner = docs[context[at]]
-                        at = at[owner > owner.min()]
-                        of = context[at]
-                        found.append((docs[of], (starts[of] + at - begins[of]).astype(np.int32),
-                                      np.full(len(at), size, np.int32)))
-                    docs, starts, sizes = map(np.concatenate, zip(*found))
+                    found = _compared_halves(docs, starts, sizes, _unpacked(rows, "halves", np.uint32),
+                                             _unpacked(rows, "text", np.uint8), length)
+                    docs, starts, sizes = map(np.concatenate, zip((docs[:0], starts[:0], sizes[:0]), *found))
                 docs, starts, sizes = _united(docs, starts, sizes)
                 yield _rows((docs % parts).astype(np.int32),
                             dict(docs=docs, starts=starts, sizes=sizes, owners=np.zeros(len(docs), "u1")))
     return repeated
 
 
-def _cut(key, found: pa.Table, texts: pa.Table) -> pa.Table:
+def _whole_characters(data: np.ndarray, stay: np.ndarray) -> np.ndarray:
+    """Of the bytes that stay, those of characters that stay as a whole."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    return np.repeat(np.logical_and.reduceat(stay, starts), np.diff(np.append(starts, len(data)))) if len(data) else stay
+
+
+def _cut(key, found: pa.Table, texts: pa.Table, whole_characters: bool) -> pa.Table:
     """Take the united spans out of each text of a part."""
     ids, offsets, data = _bytes_of(texts)
     docs, starts, sizes = _united(_unpacked(found, "docs", np.int64), _unpacked(found, "starts", np.int32),
@@ -342,6 +383,8 @@ def _cut(key, found: pa.Table, texts: pa.Table) -> pa.Table:
     change[begin] += 1
     np.subtract.at(change, begin + sizes, 1)
     stay = np.cumsum(change[:-1], dtype=np.int8) == 0
+    if whole_characters:
+        stay = _whole_characters(data, stay)
     kept = data[stay]
     kept_ends = np.append(0, np.cumsum(stay))[offsets].astype(np.int64)
     per_doc = np.searchsorted(docs, np.append(ids, np.iinfo(np.int64).max)).astype(np.int32)
@@ -355,7 +398,7 @@ def _cut(key, found: pa.Table, texts: pa.Table) -> pa.Table:
     })
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """Take out of each text what repeats a document of a smaller doc_id.
 
     ``docs`` has ``doc_id`` (unique) and ``text``; other columns are ignored.
@@ -363,7 +406,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     (byte offsets in the input; apart from each other, ascending) and the bytes
     ``kept``, joined. Every string of ``length`` bytes counts that also starts in
     a document with a smaller doc_id, overlapping ones too. A null text counts
-    as empty; a text shorter than ``length`` is never changed.
+    as empty; a text shorter than ``length`` is never changed. With
+    ``whole_characters``, what is left of a character cut in half goes as well, so
+    ``kept`` is valid UTF-8; the spans stay the same.
     """
     if not GRAM < length <= 69:
         raise ValueError(f"length must be over {GRAM} and at most 69")
@@ -381,4 +426,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     fetched = (compared.groupBy("part").cogroup(by_doc.groupBy("part"))
                .applyInArrow(_fetched(parts), _TEXTS))
     found = dealt(fetched).mapInArrow(_repeated(length, parts), _FINDINGS)
-    return found.groupBy("part").cogroup(by_doc.groupBy("part")).applyInArrow(_cut, _RESULT)
+    return found.groupBy("part").cogroup(by_doc.groupBy("part")).applyInArrow(
+        lambda key, spans, rows: _cut(key, spans, rows, whole_characters), _RESULT)

@@ -58,7 +58,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(31))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def _powers_of_a_slice() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(SLICE_BYTES)
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the multiplier modulo 2**64, and of its inverse."""
     def table(base: int) -> np.ndarray:
@@ -85,8 +89,8 @@ class StringHasher:
     """
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(20, int(len(data)).bit_length())
-        up, self._down = _powers(size)
+        # Tables for a single very long text aren't kept.
+        up, self._down = _powers_of_a_slice() if len(data) < SLICE_BYTES else _powers(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, _U64)
         np.cumsum(_byte_codes()[data] * up[:len(data)], out=self._sums[1:])
 

@@ -6,7 +6,9 @@ holds word beginnings with weights; an Aho-Corasick automaton finds them all in
 one pass. Exception phrases take back the matches that they cover. The weight
 found is set against the text's length.
 
-Lexicon and scale are learned from labelled documents, in any language that these cover.
+Lexicon, exceptions and scale are learned from labelled documents, in any language that
+these cover. An exception is a pair of words, one of them in the lexicon, that clean
+texts use and toxic ones hardly do.
 """
 
 from __future__ import annotations
@@ -24,10 +26,9 @@ from pyspark.sql import functions as F
 from ledgerline.llm.batches import own_columns
 
 TRAINING_DOCUMENTS = 20_000
-LEXICON_ENTRIES = 2_000
-EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pathetic fallacy", "worthless check")
 
 _LEAST_EVIDENCE = 30.0  # log-likelihood ratio; chance reaches it once in 2e7 tries
+_LEAST_EXCUSES = 5  # clean texts with a pair of words that is an exception
 _BEGINNINGS = range(3, 13)
 
 # Cyrillic, then Greek letters that look like the Latin ones below them.
@@ -62,7 +63,7 @@ class Lexicon:
     """Word beginnings with weights, phrases that excuse them, and the scale of the score."""
 
     weights: dict[str, float]
-    exceptions: tuple[str, ...] = EXCEPTIONS
+    exceptions: tuple[str, ...] = ()
     scale: tuple[float, float, float] = (-3.0, 3.0, -0.5)  # constant, weight found, text length
 
     def automaton(self):
@@ -118,22 +119,46 @@ def _chosen(rows: list, toxic: int, clean: int) -> dict[str, float]:
             if all(weights.get(e[:n], -1e9) < w - 1.0 for n in range(_BEGINNINGS.start, len(e)))}
 
 
+def _word_pairs(lexicon: Lexicon):
+    """Per batch, in how many toxic and clean texts each pair of words with a lexicon word occurs."""
+    def word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter(), Counter()
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+                words = fold(text or "").split()
+                listed = [any(w[:n] in lexicon.weights for n in _BEGINNINGS if n <= len(w)) for w in words]
+                counts[toxic].update({f"{a} {b}" for a, b, x, y in zip(words, words[1:], listed, listed[1:]) if x or y})
+            clean, toxic = counts
+            pairs = list(clean.keys() | toxic.keys())
+            yield pa.record_batch([pa.array(pairs, pa.string()), pa.array([toxic[p] for p in pairs], pa.int64()),
+                                   pa.array([clean[p] for p in pairs], pa.int64())], names=["pair", "toxic", "clean"])
+    return word_pairs
+
+
 def _fitted_scale(found: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
-    """Logistic regression of the label on the weight found and the length, with a light penalty."""
+    """Logistic regression of the label on the weight found and the length, with a light penalty.
+
+    Length can only count against toxicity. Where toxic texts happen to be the longer
+    ones, it is left out, or any very long text would pass for toxic.
+    """
+    def fitted(x: np.ndarray) -> np.ndarray:
+        penalty = np.array([1e-6, 0.1, 0.1])[:x.shape[1]]
+        beta = np.zeros(x.shape[1])
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
+            hessian = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
+            step = np.linalg.solve(hessian, x.T @ (toxic - p) - penalty * beta)
+            beta += step
+            if np.abs(step).max() < 1e-6:
+                break
+        return beta
+
     x = np.column_stack([np.ones(len(found)), np.log1p(found)])
-    beta = np.zeros(3)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + np.diag([1e-6, 0.1, 0.1])
-        step = np.linalg.solve(hessian, x.T @ (toxic - p) - np.array([0, 0.1, 0.1]) * beta)
-        beta += step
-        if np.abs(step).max() < 1e-6:
-            break
-    return tuple(beta.tolist())
-
-
-def learn_lexicon(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS,
-                  max_entries: int = LEXICON_ENTRIES) -> Lexicon:
+    beta = fitted(x)
+    return tuple(beta.tolist()) if beta[2] <= 0 else (*fitted(x[:, :2]).tolist(), 0.0)
+
+
+def learn_lexicon(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Lexicon:
     """Learn from ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most about ``max_documents`` labelled documents are used, chosen by a hash of
@@ -158,14 +183,18 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_documents: int = TRAIN
 
     rows = (sample.select("text", "toxic").mapInArrow(_word_beginnings, "entry string, toxic long, clean long")
             .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .where(F.col("toxic") > 4 * share * n)
+            .where(F.col("toxic") * clean > 4 * F.col("clean") * toxic)
             .withColumn("evidence", 2 * (part(F.col("toxic"), share * n) + part(F.col("clean"), (1 - share) * n)))
             .where(F.col("evidence") >= _LEAST_EVIDENCE)
-            .orderBy(F.desc("evidence"), "entry").limit(max_entries).collect())
+            .collect())  # their number is bounded by that of the training documents
     lexicon = Lexicon(_chosen(rows, toxic, clean))
+    excused = (sample.select("text", "toxic").mapInArrow(_word_pairs(lexicon), "pair string, toxic long, clean long")
+               .groupBy("pair").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+               .where((F.col("clean") >= _LEAST_EXCUSES) & (F.col("toxic") / toxic < 0.1 * F.col("clean") / clean)).collect())
+    lexicon = Lexicon(lexicon.weights, tuple(sorted(r.pair for r in excused)))
     weighed = sample.mapInArrow(_weighing(lexicon), _SCORED + ", toxic int").select("weight", "words", "toxic")
     found = np.array(weighed.collect(), float).reshape(-1, 3)
-    return Lexicon(lexicon.weights, scale=_fitted_scale(found[:, :2], found[:, 2]))
+    return Lexicon(lexicon.weights, lexicon.exceptions, _fitted_scale(found[:, :2], found[:, 2]))
 
 
 _SCORED = "doc_id long, score double, weight double, words long"

@@ -154,7 +154,7 @@ def test_leaks_of_long_items_are_found_wherever_they_start(spark):
 
 
 def test_disguised_words_count_and_excused_ones_do_not():
-    lexicon = Lexicon({"moron": 5.0, "trash": 4.0})
+    lexicon = Lexicon({"moron": 5.0, "trash": 4.0}, exceptions=("trash can",))
     found = lexicon.automaton()
     assert weigh(found, "You m0r0n, MОRОN-like") == (10.0, 4)  # with two Cyrillic letters
     assert weigh(found, "Take the trash can out") == (0.0, 5)
@@ -194,3 +194,21 @@ def test_empty_tables(spark):
                read_token_files(write_token_files(none, f"{path}/byte_bpe_50k.json")),
                score_toxicity(none, learn_lexicon(none, labels)), score_quality(features, fit_discriminant(features, labels))):
         assert df.count() == 0
+
+
+def test_every_telling_word_is_kept_and_innocent_pairs_are_excused(spark):
+    """Words made up for the test: 2,600 mark toxic texts, and one of them is harmless before "light"."""
+    rng = np.random.default_rng(8)
+    marks, rows = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 9)) for _ in range(2600)], []
+    for i in range(800):
+        text = prose(rng, 40)
+        if i % 2:  # each word is in 25 toxic texts or more, and in none that is clean
+            text += " " + " ".join(marks[(i // 2 + 400 * j + 16 * k) % 2600] for j in range(7) for k in range(25))
+        if i % 16 == 0:
+            text += f" {marks[0]} light"
+        rows.append((i, text, i % 2))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = learn_lexicon(df, df)
+    known = {m for m in marks if any(m[:n] in lexicon.weights for n in range(3, 13))}
+    assert len(known) > 0.99 * len(marks) and len(lexicon.weights) > 2000
+    assert any(pair.endswith(" light") for pair in lexicon.exceptions)
