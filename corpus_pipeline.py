@@ -21,30 +21,36 @@ from ledgerline.llm.toxicity import learn_lexicon, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject documents that score as toxic, by a lexicon learned from the labelled ones."""
+    """Reject documents that score as toxic, by a lexicon learned from the labelled ones.
+    Null and empty texts stay."""
     return without_toxic(docs, learn_lexicon(docs, spark.read.parquet(f"{folder}/labels.parquet")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group whose shingles agree to 80 per cent."""
+    """Keep the first document of each group whose shingles agree to 80 per cent.
+    Null and empty texts are nobody's duplicates and stay."""
     return without_near_duplicates(docs, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 50 bytes and more that an earlier document has; a character cut in half goes whole."""
-    kept = remove_repeats(docs).select(
-        "doc_id", F.expr("replace(make_valid_utf8(cast(kept as string)), '\\uFFFD', '')").alias("text"))
-    return (docs.drop("text").join(kept, "doc_id")
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    """Cut passages of 50 bytes and more that an earlier document has; a character cut in half goes whole.
+    All documents stay, null texts as null; ``n_chars`` follows the text."""
+    kept = remove_repeats(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("kept"))
+    text = F.when(F.col("has_text"), F.col("kept"))
+    return (docs.withColumn("has_text", F.col("text").isNotNull()).drop("text").join(kept, "doc_id")
+            .withColumn("text", text)
+            .withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType))
+            .select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject documents that hold a benchmark item."""
+    """Reject documents that hold a benchmark item. Null and empty texts hold none and stay."""
     return without_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the remaining texts: token ids as little-endian unsigned 32-bit integers, and the text they decode to."""
+    """Encode the remaining texts: token ids as little-endian unsigned 32-bit integers, and the text
+    they decode to. A null text is encoded as an empty one."""
     return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
