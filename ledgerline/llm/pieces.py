@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerline.llm.batches import own_columns
-from ledgerline.llm.segments import SLICE_BYTES, SegmentCache, split_at_spaces, spread
+from ledgerline.llm.segments import SegmentCache, split_at_spaces, spread
 from ledgerline.llm.textscan import text_slices
 
 SPACE = "▁"
+SLICE_BYTES = 1 << 19  # of texts encoded at a time
 _NONE = np.iinfo(np.int32).max
 _SLOTS = 1 << 21
 _RESULT = "doc_id long, n_tokens long, ids binary, decoded string"
@@ -73,7 +74,7 @@ class PieceModel:
         self._sizes = np.array([len(t) for t in texts])
         self._begins = np.cumsum(self._sizes) - self._sizes
         self._texts = np.frombuffer(b"".join(texts), np.uint8)
-        self.cached = SegmentCache(self.encode_words, most=300_000)
+        self.cached = SegmentCache(self.encode_words, most=200_000)
 
     def _fill_slots(self, keys: np.ndarray, merged: np.ndarray) -> None:
         """Put all pairs into a table with open slots, each as near to its own slot as it goes."""

@@ -89,3 +89,13 @@ def test_urls_follow_the_longest_rule_then_the_mined_ones(spark):
     assert found[7][2:] == ("org/", "allow")
     assert [found[k][3] for k in (8, 9)] == ["block", "allow"]
     assert judge_urls(rows.limit(0)).count() == 0
+
+
+def test_a_telling_token_counts_wherever_it_stands(spark):
+    deep = "http://{}.{}/a/b{}/c/{}/d?p=1&q=2&r=3&s=4&{}=5"
+    blocked = [deep.format("www", "com", "", "casino", "t").replace("/a/", "/de/") for _ in range(30)]
+    allowed = [deep.format("www", "com", "", "garden", "t").replace("/a/", "/fr/") for _ in range(30)]
+    asked = [deep.format("www", "net", "", word, "t") for word in ("casino", "garden")]
+    rows = spark.createDataFrame(list(enumerate(blocked + allowed + asked)), "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in judge_urls(rows).collect()}
+    assert (verdicts[60], verdicts[61]) == ("block", "allow")
