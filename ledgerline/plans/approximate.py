@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.times import parse_order_time, utc_day
@@ -33,12 +33,22 @@ def approx_heavy_hitter_products(items: DataFrame, min_share: float = 0.01) -> D
 
 
 def category_units_quantile_sketch(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Line count and approximate median and 95th percentile of quantity per
-    category, over every item-catalogue pair."""
-    pairs = items.select("product_id", "quantity").join(
-        products.select("product_id", "category"), "product_id", "inner")
-    q = (pairs.groupBy("category")
-         .agg(F.count(F.lit(1)).alias("lines"),
-              approx_quantiles("quantity", [0.5, 0.95]).alias("q")))
-    return q.select("category", "lines", F.col("q")[0].cast("int").alias("q50"),
-                    F.col("q")[1].cast("int").alias("q95"))
+    """Line count, median and 95th percentile of quantity per category, over every
+    item-catalogue pair.
+
+    Lines are counted per category and quantity. These counts are small, merge by
+    addition and give the quantity of the rank nearest to each percentile, also in
+    categories of a few lines, where a quantile sketch may miss it by a rank."""
+    sold = items.groupBy("product_id", "quantity").agg(F.count(F.lit(1)).alias("n"))
+    counts = (sold.join(products.select("product_id", "category"), "product_id", "inner")
+              .groupBy("category", "quantity").agg(F.sum("n").alias("n")))
+    whole = Window.partitionBy("category")
+    ranked = counts.select("category", "quantity", F.sum("n").over(whole).alias("lines"), "n",
+                           F.sum("n").over(whole.orderBy("quantity")).alias("last"))
+
+    def nearest(q: float) -> Column:
+        wanted = F.lit(q) * F.col("lines")
+        away = F.greatest(F.col("last") - F.col("n") + 1 - wanted, wanted - F.col("last"), F.lit(0.0))
+        return F.min_by("quantity", F.struct(away, "quantity")).cast("int")
+
+    return ranked.groupBy("category").agg(F.max("lines").alias("lines"), nearest(0.5).alias("q50"), nearest(0.95).alias("q95"))

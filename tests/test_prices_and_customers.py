@@ -135,3 +135,17 @@ def test_recommendations_foresee_the_last_day(spark, data_root):
             random_hits += len(chosen) * len(new & offered) / max(1, len(offered - before[customer]))
     print("hits", hits, "by chance", random_hits)
     assert hits >= 5 * random_hits
+
+
+def test_category_quantiles_are_of_the_right_rank(spark, small):
+    quantities = defaultdict(list)
+    for category, quantity in duckdb.sql(f"SELECT category, quantity FROM '{small}/shop_order_items.parquet' "
+                                         f"JOIN '{small}/shop_products.parquet' USING (product_id)").fetchall():
+        quantities[category].append(quantity)
+    got = {r.category: (r.lines, r.q50, r.q95) for r in jobs.category_units_quantile_sketch(spark, small).collect()}
+    assert {c: n for c, (n, _, _) in got.items()} == {c: len(v) for c, v in quantities.items()}
+    for category, found in quantities.items():
+        found.sort()
+        for q, value in zip((0.5, 0.95), got[category][1:]):
+            off = [abs(rank - q * len(found)) for rank, v in enumerate(found, 1) if v == value]
+            assert min(off) <= max(0.01 * len(found), min(abs(rank - q * len(found)) for rank in range(1, len(found) + 1)))
