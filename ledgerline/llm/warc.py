@@ -9,6 +9,7 @@ range, the last one to its end beyond it.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ _CHUNK = 1 << 20
 _MAGIC = b"\x1f\x8b\x08"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-            "payload_digest string, payload binary")
+            "payload_digest string, payload binary, intact boolean")
 
 
 def _member(page: dict) -> bytes:
@@ -86,13 +87,17 @@ def _record(data: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     body = rest[:int(fields["Content-Length"])]
     revisit = fields["WARC-Type"] == "revisit"
+    payload = None if revisit else body.partition(b"\r\n\r\n")[2]
+    size, digest = int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].partition(":")[2]
+    stated = (size, digest)
+    if not revisit:
+        size, digest = len(payload), hashlib.sha1(payload).hexdigest()
     number = re.compile(r"<urn:page:(-?\d+)>")
     return {"page_id": int(number.match(fields["WARC-Record-ID"])[1]), "url": fields.get("WARC-Target-URI"),
             "record_type": fields["WARC-Type"],
             "refers_to": int(number.match(fields["WARC-Refers-To"])[1]) if revisit else None,
-            "payload_bytes": int(fields["X-Payload-Length"]),
-            "payload_digest": fields["WARC-Payload-Digest"].partition(":")[2],
-            "payload": None if revisit else body.partition(b"\r\n\r\n")[2]}
+            "payload_bytes": size, "payload_digest": digest, "payload": payload,
+            "intact": None if revisit else stated == (size, digest)}
 
 
 def _opens_record(data: bytes) -> bool:
@@ -147,7 +152,7 @@ def records_in_range(file, start: int, end: int) -> Iterator[bytes]:
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                        ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-                       ("payload", pa.binary())])
+                       ("payload", pa.binary()), ("intact", pa.bool_())])
     for batch in batches:
         for part in batch.to_pylist():
             store, path = open_store(part["file"])
@@ -167,7 +172,9 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT) -> DataFrame:
 
     Returns ``page_id``, ``url``, ``record_type`` (response or revisit),
     ``refers_to``, ``payload_bytes`` and ``payload_digest`` (SHA-1 in hex) of the full
-    payload, and the ``payload``, null for revisits.
+    payload, the ``payload`` and whether it is ``intact``: of the length and digest
+    that its header states. Revisits have no payload, so the last two are null, and
+    length and digest are those of the header.
     """
     step = F.lit(split_bytes).cast("long")
     ranges = (archives.select("file", "bytes", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, step))

@@ -62,9 +62,26 @@ def test_archives_return_every_page_from_small_ranges(spark):
         revisit = html == long and i != 39
         assert (row.record_type, row.refers_to) == (("revisit", 39) if revisit else ("response", None))
         assert row.payload is None if revisit else bytes(row.payload) == data
+        assert row.intact is (None if revisit else True)
     assert read_archives(write_archives(df.limit(0))).count() == 0
 
 
+def test_a_payload_that_differs_from_its_header_is_reported(spark, tmp_path):
+    """The record is made up for the test: its payload was changed after the digest was taken."""
+    import gzip
+
+    df = spark.createDataFrame([(1, None, "first text")], "page_id long, url string, html string")
+    archive = write_archives(df).collect()[0]
+    path = archive.file.removeprefix("file://").removeprefix("file:")
+    with open(path, "rb") as file:
+        record = gzip.decompress(file.read())
+    changed = gzip.compress(record.replace(b"first text", b"other text"))
+    (tmp_path / "changed.warc.gz").write_bytes(changed)
+    table = spark.createDataFrame([(f"file://{tmp_path}/changed.warc.gz", len(changed))], "file string, bytes long")
+    row = read_archives(table).collect()[0]
+    assert (row.payload_bytes, row.payload_digest, row.intact) == (10, hashlib.sha1(b"other text").hexdigest(), False)
+
+
 def test_a_damaged_member_is_passed_over():
     import gzip
 
