@@ -1,7 +1,8 @@
 """Benchmark items that leaked into documents, found by edit distance on words.
 
 1. An item is covered by segments of a fixed size: 8, 16, 32 or 64 words, the largest
-   that fits. Every run of as many words in a document is a window.
+   that fits. Every run of as many words in a document is a window. An item of fewer
+   than 8 words is one segment, and only windows equal to it match.
 2. The CGK embedding walks over a window with random steps of 0 or 1 word, which
    maps a small edit distance to a small Hamming distance.
 3. Locality-sensitive hashing samples positions of the embedded strings, in
@@ -12,11 +13,13 @@
 
 Three bitmaps of fixed size, over the items' words, runs of three words and samples,
 let tasks leave out windows that can't match; equality is decided by a join.
+
+In scripts that put no spaces between words, each character counts as a word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +28,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import own_columns
 from ledgerline.llm.textscan import StringHasher, TextSlice, lower_ascii, mix, text_slices, word_spans
+from ledgerline.session import work_root
 
 SEGMENTS = (64, 32, 16, 8)
-EDITS = 0.2       # of the item's words
+EDITS = 0.2       # of the words of an item that has 8 or more
 EMBEDDINGS = 8    # random walks
 SAMPLES = 3       # tables for each walk
 POSITIONS = 4     # sampled for each table
@@ -35,11 +39,19 @@ BITS = 22         # of a bitmap's size
 BATCH_BYTES = 1 << 24  # of words that a task hands on at a time
 
 _WINDOWS = "doc_id long, first long, sample long, around binary"
-_ITEMS = "item_id long, sample long, words binary"
 
 _PLAIN = lower_ascii(np.arange(256, dtype=np.uint8))
 _PLAIN[[c for c in range(128) if not chr(c).isalnum()]] = 32
 
+# Characters of three bytes, first and last: general, ideographic and full-width punctuation.
+_PUNCTUATION = ((0x2000, 0x206F), (0x3000, 0x3004), (0x3008, 0x3020), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20))
+# Thai and Lao, Myanmar, Khmer, kana, Chinese characters.
+_UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF))
+
+
+def _within(codes: np.ndarray, ranges: tuple[tuple[int, int], ...]) -> np.ndarray:
+    return np.any([(codes >= low) & (codes <= high) for low, high in ranges], axis=0)
+
 
 def _word_hashes(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words, whatever stands between them, and each row's first word."""
@@ -47,12 +59,29 @@ def _word_hashes(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     # Capital letters of Latin-1 take two bytes: C3 and 80 to 9E, 20 below the small ones.
     second = np.flatnonzero(data[:-1] == 0xC3) + 1
     data[second] += np.where((data[second] <= 0x9E) & (data[second] != 0x97), 0x20, 0).astype(np.uint8)
-    starts, ends, first = word_spans(data, part.offsets)
-    return StringHasher(data).spans(starts, ends), first
+    at = np.flatnonzero((data & 0xF0) == 0xE0)  # where characters of three bytes start
+    codes = ((data[at] & 0x0F).astype(np.int32) << 12) + ((data[at + 1] & 0x3F).astype(np.int32) << 6) + (data[at + 2] & 0x3F)
+    data[(at[_within(codes, _PUNCTUATION), None] + np.arange(3)).ravel()] = 32
+    alone = at[_within(codes, _UNSPACED)]
+    starts, ends, _ = word_spans(data, np.unique(np.concatenate([part.offsets, alone, alone + 3])))
+    return StringHasher(data).spans(starts, ends), np.searchsorted(starts, part.offsets)
+
+
+def allowed_edits(words: int) -> int:
+    """How many words of an item of so many may be edited in a copy."""
+    return int(EDITS * words) if words >= SEGMENTS[-1] else 0
 
 
 def samples(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """The samples of the windows of ``size`` words at ``starts``: one column for each table."""
+    """The samples of the windows of ``size`` words at ``starts``: one column for each table.
+
+    Short windows have one sample, of all their words.
+    """
+    if size < SEGMENTS[-1]:
+        whole = np.full(len(starts), size, np.uint64)
+        for k in range(size):
+            whole = mix(whole * np.uint64(3) + words[starts + k])
+        return whole[:, None]
     out = np.empty((len(starts), EMBEDDINGS * SAMPLES), np.uint64)
     for walk in range(EMBEDDINGS):
         rng = np.random.default_rng([size, walk])
@@ -82,59 +111,61 @@ def _runs(words: np.ndarray) -> np.ndarray:
 
 def _least_runs(size: int) -> int:
     """How many of its runs of three words a copy keeps at least, as each edit breaks three at most."""
-    return min(n - 2 - 3 * int(EDITS * n) for n in range(size, 2 * size))
+    return min(n - 2 - 3 * allowed_edits(n) for n in range(size, 2 * size))
 
 
 def _segment_of(words: int) -> int:
-    return next((s for s in SEGMENTS if s <= words), 0)
-
+    return next((s for s in SEGMENTS if s <= words), words)
 
-def _longest(lengths: Iterable[int]) -> dict[int, int]:
-    """The greatest length for each segment size."""
-    return {_segment_of(n): n for n in sorted(lengths)}
 
-
-def _item_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's words as hashes of 8 bytes."""
     for batch in batches:
         for part in text_slices(batch.column("text")):
             words, first = _word_hashes(part)
-            ids, found, texts, held = [], [], [], 0
-            for row in range(part.last - part.first):
-                own = words[first[row]:first[row + 1]]
-                size = _segment_of(len(own))
-                if size:
-                    starts = np.append(np.arange(0, len(own) - size, size), len(own) - size)
-                    of_all = samples(own, starts, size).ravel()
-                    ids += [batch.column("item_id")[part.first + row].as_py()] * len(of_all)
-                    found.append(of_all)
-                    texts += [own.tobytes()] * len(of_all)
-                    held += own.nbytes * len(of_all)
-                if found and (held >= BATCH_BYTES or row == part.last - part.first - 1):
-                    yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(np.concatenate(found).view(np.int64)),
-                                           pa.array(texts, pa.binary())], names=["item_id", "sample", "words"])
-                    ids, found, texts, held = [], [], [], 0
-
-
-def _item_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bits of all words (kind 0), samples (1) and runs (2), and the longest items' numbers of words (3)."""
+            ids = batch.column("item_id").slice(part.first, part.last - part.first).cast(pa.int64())
+            texts = [words[s:e].tobytes() for s, e in zip(first[:-1].tolist(), first[1:].tolist())]
+            yield pa.record_batch([ids, pa.array(texts, pa.binary())], names=["item_id", "words"])
+
+
+def _item_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kinds, values = [], []
-        words = [np.frombuffer(w, np.uint64) for w in batch.column("words").to_pylist()]
-        joined = np.concatenate(words) if words else np.empty(0, np.uint64)
-        for kind, some in ((0, _bit(joined)),
-                           (1, _bit(batch.column("sample").to_numpy().view(np.uint64))),
-                           (2, _bit(_runs(joined))),
-                           (3, np.array(list(_longest(map(len, words)).values()), np.int64))):
-            some = np.unique(some).astype(np.int64)
-            kinds.append(np.full(len(some), kind, np.int32)), values.append(some)
-        yield pa.record_batch([pa.array(np.concatenate(kinds)), pa.array(np.concatenate(values))],
-                              names=["kind", "value"])
-
-
-def _matching_windows(bits: np.ndarray, longest: dict[int, int]):
+        for row, own in enumerate(batch.column("words").to_pylist()):
+            own = np.frombuffer(own, np.uint64)
+            size = _segment_of(len(own))
+            starts = np.append(np.arange(0, len(own) - size, size), len(own) - size)
+            found = np.unique(samples(own, starts, size))
+            same = pa.array(np.full(len(found), row))
+            yield pa.record_batch([batch.column("item_id").take(same), batch.column("version").take(same),
+                                   pa.array(found.view(np.int64))], names=["item_id", "version", "sample"])
+
+
+def _bitmap(hashes: DataFrame, of=lambda values: values) -> np.ndarray:
+    """The bitmap of the hashes in a table's only column: one in each row, or the bytes of many.
+
+    Its size is the same however many there are.
+    """
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(0)
+            values = (column.to_numpy().view(np.uint64) if pa.types.is_int64(column.type)
+                      else np.frombuffer(b"".join(column.to_pylist()), np.uint64))
+            at = np.unique(_bit(of(values)))
+            place, first = np.unique(at >> 6, return_index=True)
+            flags = np.uint64(1) << (at & 63).astype(np.uint64)
+            flags = np.bitwise_or.reduceat(flags, first) if len(at) else flags
+            yield pa.record_batch([pa.array(place), pa.array(flags.view(np.int64))], names=["place", "flags"])
+    rows = (hashes.mapInArrow(bits, "place long, flags long")
+            .groupBy("place").agg(F.bit_or("flags").alias("flags")).toPandas())
+    words = np.zeros((1 << BITS) // 64, np.int64)
+    words[rows["place"].to_numpy(np.int64)] = rows["flags"].to_numpy(np.int64)
+    return words
+
+
+def _matching_windows(bits: list[np.ndarray], longest: dict[int, int]):
     """Windows for each segment size, of which ``longest`` has the number of words of the longest item."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_in, samples_in, runs_in = (np.unpackbits(b).view(bool) for b in bits)
+        words_in, samples_in, runs_in = (np.unpackbits(b.view(np.uint8), bitorder="little").view(bool) for b in bits)
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for part in text_slices(batch.column("text")):
@@ -146,19 +177,24 @@ def _matching_windows(bits: np.ndarray, longest: dict[int, int]):
                     starts = np.arange(max(0, len(words) - size + 1))
                     # Each edit of the item takes away one word at most, and all may fall into the segment.
                     # Of the segments of an item twice as long or longer, one has fewer edits than that.
-                    unknown = int(EDITS * min(most, 2 * size - 1))
+                    unknown = allowed_edits(min(most, 2 * size - 1))
                     enough = known[size:][:len(starts)] - known[:len(starts)] >= size - unknown
                     starts = starts[enough & (starts + size <= first[rows[:len(starts)] + 1])]
                     # Any copy of the longest item that has the window as a segment lies between these.
-                    edits = int(EDITS * most)
+                    edits = allowed_edits(most)
                     before, after = most - size + edits, most + edits
                     low = np.maximum(first[rows[starts]], starts - before)
                     high = np.minimum(first[rows[starts] + 1], starts + after)
-                    starts = starts[runs[high - 2] - runs[low] >= _least_runs(size)]
+                    if size >= SEGMENTS[-1]:
+                        starts = starts[runs[high - 2] - runs[low] >= _least_runs(size)]
                     if not len(starts):
                         continue
                     found = samples(words, starts, size)
                     window, table = np.nonzero(samples_in[_bit(found)])
+                    if size < SEGMENTS[-1]:  # a document's first copy is enough, as all are equal
+                        own = np.stack([rows[starts[window]].astype(np.uint64), found[window, 0]])
+                        once = np.unique(own, axis=1, return_index=True)[1]
+                        window, table = window[once], table[once]
                     at = starts[window]
                     # Windows that start in one stretch of words share the text around that stretch.
                     stretch = at - (at - first[rows[at]]) % size
@@ -187,7 +223,7 @@ def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
             return 0, at + len(item)
     # Each word of the item that the text lacks takes an edit.
     lacking = int((~np.isin(item, text)).sum())
-    if lacking > int(EDITS * len(item)):
+    if lacking > allowed_edits(len(item)):
         return lacking, len(text)
     reach = np.arange(len(text) + 1)
     row = np.zeros(len(text) + 1, np.int64)  # a match may start anywhere
@@ -217,30 +253,37 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored. Words are compared without punctuation and
-    without the case of Latin-1 letters. Returns ``doc_id``, ``item_id``, ``edits`` (words inserted, deleted
+    without the case of Latin-1 letters. Copies of items of fewer than 8 words must be
+    exact. Returns ``doc_id``, ``item_id``, ``edits`` (words inserted, deleted
     or replaced), ``end_word`` (where in the document the copy ends) and
-    ``item_words``. Items of fewer than 8 words, null texts and null ids take no part.
+    ``item_words``. Texts without words, null texts and null ids take no part.
     """
-    items = (own_columns(benchmark, "item_id", "text").where("item_id is not null").distinct()
-             .mapInArrow(_item_samples, _ITEMS))
-    bits = {0: [], 1: [], 2: [], 3: []}
-    # At most three full bitmaps and a few lengths, however many items there are.
-    for row in items.mapInArrow(_item_bits, "kind int, value long").distinct().collect():
-        bits[row.kind].append(row.value)
-    flags = np.zeros((3, 1 << BITS), bool)
-    for kind in range(3):
-        flags[kind, bits[kind]] = True
-    windows = own_columns(docs, "doc_id", "text").mapInArrow(
-        _matching_windows(np.packbits(flags, axis=1), _longest(bits[3])), _WINDOWS)
-    candidates = (windows.join(items, "sample")
-                  .groupBy("doc_id", "item_id", "first", F.octet_length("around"))
-                  .agg(F.max("around").alias("around"), F.first("words").alias("words")))
+    work_root(docs.sparkSession)
+    items = (own_columns(benchmark, "item_id", "text").where("item_id is not null")
+             .mapInArrow(_item_words, "item_id long, words binary").where("octet_length(words) > 0").distinct()
+             .withColumn("version", F.xxhash64("words")).checkpoint())
+    sampled = items.mapInArrow(_item_samples, "item_id long, version long, sample long")
+    bits = [_bitmap(items.select("words")), _bitmap(sampled.select("sample")), _bitmap(items.select("words"), _runs)]
+    size = F.octet_length("words") / 8
+    segment = F.coalesce(*(F.when(size >= s, s) for s in SEGMENTS), size).cast("int")
+    longest = {r.segment: r.words for r in
+               items.groupBy(segment.alias("segment")).agg(F.max(size).cast("int").alias("words")).collect()}
+    windows = own_columns(docs, "doc_id", "text").mapInArrow(_matching_windows(bits, longest), _WINDOWS)
+    candidates = (windows.join(sampled, "sample")
+                  .groupBy("doc_id", "item_id", "version", "first", F.octet_length("around"))
+                  .agg(F.max("around").alias("around"))
+                  .join(items, ["item_id", "version"]))
     return (candidates.mapInArrow(_verified, "doc_id long, item_id long, edits long, end_word long, item_words long")
-            .where(F.col("edits") <= F.floor(F.col("item_words") * EDITS))
+            .where(F.col("edits") <= F.when(F.col("item_words") >= SEGMENTS[-1], F.floor(F.col("item_words") * EDITS))
+                   .otherwise(0))
             .groupBy("doc_id", "item_id").agg(F.min(F.struct("edits", "end_word", "item_words")).alias("best"))
             .select("doc_id", "item_id", "best.*"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    return docs.join(benchmark_leaks(docs, benchmark).select("doc_id"), "doc_id", "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 5) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item of at least ``least_words`` words.
+
+    Shorter phrases also stand in texts that have nothing to do with the benchmark.
+    """
+    leaks = benchmark_leaks(docs, benchmark).where(F.col("item_words") >= least_words)
+    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")

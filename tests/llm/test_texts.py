@@ -11,7 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
-from ledgerline.llm.decontamination import benchmark_leaks
+from ledgerline.llm.decontamination import benchmark_leaks, without_leaks
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.pieces import encode_pieces
 from ledgerline.llm.quality import document_statistics, fit_discriminant, score_quality
@@ -153,6 +153,23 @@ def test_leaks_of_long_items_are_found_wherever_they_start(spark):
     assert {(r.doc_id, r.edits) for r in found} == {(0, 0), (1, 0), (2, 0), (3, 0), (4, 0), (5, 80)}
 
 
+def test_short_items_are_found_exactly_and_in_scripts_without_spaces(spark):
+    items = [(1, "What is the capital of France?"), (2, "中国的首都是哪座城市？"), (3, "Oslo"), (4, " ?! "),
+             (5, "ประเทศไทยมีกี่จังหวัด"), (5, "two texts: they share one id")]
+    docs = {1: "Quiz: what is the capital of france", 2: "What is the capital of Spain? " * 9,
+            3: "问答。中国的首都是哪座城市？北京。", 4: "中国的首都是哪一座城市", 5: "Oslo, Oslo and OSLO " * 50, 6: "Oslofjord",
+            7: "ถาม: ประเทศไทยมีกี่จังหวัดครับ", 8: "“two texts”\n— they share one id —", 9: "", 10: None, 11: "?"}
+    schema = "doc_id long, text string, sample long, version string"
+    docs = spark.createDataFrame([(i, t, 0, "clash") for i, t in docs.items()], schema)
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    found = {(r.doc_id, r.item_id): (r.edits, r.end_word, r.item_words) for r in benchmark_leaks(docs, benchmark).collect()}
+    assert set(found) == {(1, 1), (3, 2), (4, 2), (5, 3), (7, 5), (8, 5)}
+    assert found[1, 1] == (0, 7, 6) and found[3, 2] == (0, 12, 10) and found[4, 2][0] == 1
+    assert found[5, 3] == (0, 1, 1) and found[8, 5] == (0, 6, 6)
+    # One word isn't enough to reject a text.
+    assert {r.doc_id for r in without_leaks(docs, benchmark).collect()} == {2, 5, 6, 9, 10, 11}
+
+
 def test_disguised_words_count_and_excused_ones_do_not():
     lexicon = Lexicon({"moron": 5.0, "trash": 4.0}, exceptions=("trash can",))
     found = lexicon.automaton()
