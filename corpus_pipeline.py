@@ -44,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject documents that hold a benchmark item. Null and empty texts hold none and stay."""
+    """Reject documents that hold a benchmark item of five words or more. Null and empty texts hold none and stay."""
     return without_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
