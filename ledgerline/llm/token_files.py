@@ -29,6 +29,7 @@ from ledgerline.llm.batches import own_columns, shuffle_parts
 from ledgerline.llm.segments import SLICE_BYTES, SegmentCache, split_at_spaces, spread
 from ledgerline.llm.shared_files import new_file, new_folder, open_store
 from ledgerline.llm.textscan import text_slices
+from ledgerline.session import work_root
 
 END_ID = 2
 # White space of Unicode, and what only some libraries take for it.
@@ -140,6 +141,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
     before. An empty table gives no parts.
     """
     spark = docs.sparkSession
+    work_root(spark)
     folder = folder or new_folder(spark, "tokens")
     parts = (own_columns(docs, "doc_id", "text")
              .repartitionByRange(shuffle_parts(spark), "doc_id").sortWithinPartitions("doc_id")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import own_columns, shuffle_parts
 from ledgerline.llm.shared_files import new_file, new_folder, open_store
+from ledgerline.session import work_root
 
 LEAST_REVISITED = 1_000   # bytes of payload
 SPLIT = 16 << 20
@@ -70,6 +71,7 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
     payloads of at least 1000 bytes, that with the largest page_id is a response,
     the others revisit it. ``folder`` is a shared folder, by default a new one.
     """
+    work_root(pages.sparkSession)
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     pages = (own_columns(pages, "page_id", "url", "html")
              .select("page_id", "url", payload.alias("payload"))
