@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.session import work_root
 
 NUMBER_PARTS = 1024
+BLOCK_PAIRS = 1_000_000  # purchases that one task of the factorisation holds
 
 
 def numbered(ids: DataFrame, name: str, number: str) -> DataFrame:
@@ -47,8 +48,9 @@ def recommend_products(orders: DataFrame, items: DataFrame, products: DataFrame,
     pairs = bought.join(customers, "customer_id").join(goods, "product_id").select("user", "item").checkpoint()
     if pairs.isEmpty():
         return all_bought.limit(0).select("customer_id", F.lit(1).alias("rank"), "product_id", F.lit(0.0).alias("score"))
+    blocks = max(10, pairs.count() // BLOCK_PAIRS)
     model = ALS(userCol="user", itemCol="item", ratingCol="bought", implicitPrefs=True, rank=rank, alpha=10.0,
-                regParam=0.1, maxIter=8, seed=seed).fit(pairs.withColumn("bought", F.lit(1.0)))
+                regParam=0.1, maxIter=8, seed=seed, numUserBlocks=blocks).fit(pairs.withColumn("bought", F.lit(1.0)))
 
     # The best k + n products of a customer with n purchases hold k new ones. Customers are asked
     # for in groups of up to 2, 4, 8 ... purchases, so that this stays in proportion to the purchases.
@@ -56,14 +58,22 @@ def recommend_products(orders: DataFrame, items: DataFrame, products: DataFrame,
     sizes = sorted(r["size"] for r in counts.select("size").distinct().collect())
     best = reduce(DataFrame.unionByName, [
         model.recommendForUserSubset(counts.where(F.col("size") == size), k + 2 ** size) for size in sizes])
-    new = best.select("user", F.inline("recommendations")).select("user", "item", F.col("rating").cast("double").alias("score")) \
-        .join(pairs, ["user", "item"], "left_anti")
+    # Each customer stays one row until only k products are left.
+    by_score = F.sort_array(F.transform("recommendations", lambda r: F.struct(
+        (-r["rating"].cast("double")).alias("loss"), r["item"].alias("item"))))
+    chosen = F.slice(F.array_except("best.item", "owned"), 1, k)
+    new = (best.join(pairs.groupBy("user").agg(F.collect_list("item").alias("owned")), "user")
+           .select("user", "owned", by_score.alias("best"))
+           # An array of one value: so it is computed once, not for each product.
+           .select("user", F.transform(F.array(chosen), lambda items: F.filter(
+               "best", lambda r: F.array_contains(items, r["item"])))[0].alias("best")))
     # Without a known purchase, the products most bought come first.
     strangers = customers.join(pairs, "user", "left_anti").select("user")
     popular = pairs.groupBy("item").count().orderBy(F.desc("count"), "item").limit(k)
     total = pairs.select("user").distinct().count()
-    favourites = popular.agg(F.collect_list(F.struct("item", (F.col("count") / total).alias("score"))).alias("best")).scalar()
-    new = new.unionByName(strangers.withColumn("best", favourites).select("user", F.inline("best")))
-    order = Window.partitionBy("user").orderBy(F.desc("score"), "item")
-    return (new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .join(customers, "user").join(goods, "item").select("customer_id", "rank", "product_id", "score"))
+    favourites = popular.agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("count") / total).alias("loss"), "item"))).alias("best")).scalar()
+    new = new.unionByName(strangers.withColumn("best", favourites))
+    return (new.join(customers, "user").select("customer_id", F.posexplode("best").alias("place", "one"))
+            .select("customer_id", (F.col("place") + 1).alias("rank"), "one.item", (-F.col("one.loss")).alias("score"))
+            .join(goods, "item").select("customer_id", "rank", "product_id", "score"))

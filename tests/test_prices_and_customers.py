@@ -1,4 +1,6 @@
+import contextlib
 import datetime
+import io
 import random
 from collections import defaultdict
 from statistics import median
@@ -137,6 +139,14 @@ def test_recommendations_foresee_the_last_day(spark, data_root):
     assert hits >= 5 * random_hits
 
 
+def test_candidates_of_a_customer_are_cut_before_they_become_rows(spark, small):
+    """Nothing sorts the candidates of all customers; each customer's best five are cut from its own list."""
+    got = jobs.recommend_products(spark, small)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        got.explain()
+    assert "posexplode" in plan.getvalue() and "Window" not in plan.getvalue()
+
+
 def test_category_quantiles_are_of_the_right_rank(spark, small):
     quantities = defaultdict(list)
     for category, quantity in duckdb.sql(f"SELECT category, quantity FROM '{small}/shop_order_items.parquet' "
