@@ -38,16 +38,20 @@ def sales_lines(tables: SalesTables, records: DataFrame) -> DataFrame:
     """All distinct sold lines with their order, city and category. ``reason`` is NULL, or
     ``unknown_order`` or ``ambiguous_order`` where no or several orders have the line's id."""
     lines = _distinct_rows(tables.order_items, records, ORDER_ITEMS)
-    # One row for each order id, whatever shares it, so that no line is multiplied.
+    cities = _current(latest_customers(records), tables.customers, "customer_id", "city")
+    categories = _current(latest_products(records), tables.products, "product_id", "category")
+    # One row for each order id, whatever shares it, so that no line is multiplied. Cities are joined
+    # here: lines without a single order have no customer, and would all meet in one task.
+    single = F.col("matches") == 1
     orders = (_distinct_rows(tables.orders, records, ORDERS).groupBy("order_id")
               .agg(F.count(F.lit(1)).alias("matches"), F.min("customer_id").alias("customer_id"),
                    F.min("order_date").alias("order_date"))
-              .select("order_id", "matches", F.when(F.col("matches") == 1, F.col("customer_id")).alias("customer_id"),
-                      F.when(F.col("matches") == 1, utc_day(parse_order_time("order_date"))).alias("order_day")))
-    cities = _current(latest_customers(records), tables.customers, "customer_id", "city")
-    categories = _current(latest_products(records), tables.products, "product_id", "category")
+              .join(cities, "customer_id", "left")
+              .select("order_id", "matches", F.when(single, F.col("customer_id")).alias("customer_id"),
+                      F.when(single, utc_day(parse_order_time("order_date"))).alias("order_day"),
+                      F.when(single, F.col("city")).alias("city")))
     reason = F.when(F.col("matches").isNull(), "unknown_order").when(F.col("matches") > 1, "ambiguous_order")
-    return (lines.join(orders, "order_id", "left").join(cities, "customer_id", "left").join(categories, "product_id", "left")
+    return (lines.join(orders, "order_id", "left").join(categories, "product_id", "left")
             .select(*ORDER_ITEMS.names, "customer_id", "order_day", "city", "category", line_amount().alias("amount"),
                     reason.alias("reason")))
 

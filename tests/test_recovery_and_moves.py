@@ -1,3 +1,5 @@
+import contextlib
+import io
 import json
 import re
 from collections import Counter, defaultdict
@@ -5,7 +7,7 @@ from collections import Counter, defaultdict
 import duckdb
 
 from ledgerline.plans import jobs
-from ledgerline.plans.mart import build_sales_mart
+from ledgerline.plans.mart import build_sales_mart, sales_lines
 from ledgerline.schemas import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
 from ledgerline.sources.tables import SalesTables, read_sales_tables, read_topic_records
 from ledgerline.sources.topics import RecordArchive
@@ -134,3 +136,16 @@ def test_sales_mart_matches_plain_python(spark, small, scratch_dir):
     assert sorted(rows(set_aside.collect()), key=repr) == sorted(aside, key=repr)
     assert sold.schema["quantity"].dataType.simpleString() == "int" and sold.schema["order_id"].dataType.simpleString() == "bigint"
     assert jobs.build_sales_mart(spark, small).schema == sold.schema
+
+
+def test_lines_without_an_order_do_not_meet_in_one_task(spark, small):
+    """They have no customer, so lines are never dealt out by customer."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            sales_lines(read_sales_tables(spark, small), read_topic_records(spark, small)).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    dealt = [step for step in plan.getvalue().split("\n\n") if ") Exchange" in step and "order_item_id" in step and "Input" in step]
+    assert dealt and not [step for step in dealt if "hashpartitioning(customer_id" in step]
