@@ -262,7 +262,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = (own_columns(benchmark, "item_id", "text").where("item_id is not null")
              .mapInArrow(_item_words, "item_id long, words binary").where("octet_length(words) > 0").distinct()
              .withColumn("version", F.xxhash64("words")).checkpoint())
-    sampled = items.mapInArrow(_item_samples, "item_id long, version long, sample long")
+    # Kept, or tasks would need a second Python worker to sample while they mark bits.
+    sampled = items.mapInArrow(_item_samples, "item_id long, version long, sample long").checkpoint()
     bits = [_bitmap(items.select("words")), _bitmap(sampled.select("sample")), _bitmap(items.select("words"), _runs)]
     size = F.octet_length("words") / 8
     segment = F.coalesce(*(F.when(size >= s, s) for s in SEGMENTS), size).cast("int")

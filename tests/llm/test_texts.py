@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
+from ledgerline.llm import decontamination
 from ledgerline.llm.decontamination import benchmark_leaks, without_leaks
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.pieces import encode_pieces
@@ -170,6 +171,17 @@ def test_short_items_are_found_exactly_and_in_scripts_without_spaces(spark):
     assert {r.doc_id for r in without_leaks(docs, benchmark).collect()} == {2, 5, 6, 9, 10, 11}
 
 
+def test_samples_of_items_are_taken_before_bits_are_marked(spark, monkeypatch):
+    """Two steps in Python in one task need two workers, each with memory of its own."""
+    plans = []
+    bitmap = decontamination._bitmap
+    monkeypatch.setattr(decontamination, "_bitmap", lambda hashes, *of: (
+        plans.append(hashes._jdf.queryExecution().executedPlan().toString()), bitmap(hashes, *of))[1])
+    texts = spark.createDataFrame([(1, "ten plain words that were made up for this test only")], "doc_id long, text string")
+    assert benchmark_leaks(texts, texts.withColumnRenamed("doc_id", "item_id")).count() == 1
+    assert len(plans) == 3 and not [plan for plan in plans if "MapInArrow" in plan]
+
+
 def test_disguised_words_count_and_excused_ones_do_not():
     lexicon = Lexicon({"moron": 5.0, "trash": 4.0}, exceptions=("trash can",))
     found = lexicon.automaton()
